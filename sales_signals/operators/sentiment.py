@@ -4,7 +4,8 @@ A post's score is the mean of its lexicon hits:
 
 * text is put in NFC form and lower-cased; tokens are maximal runs of
   Unicode letters;
-* a token equal to a ``word`` term is a hit worth the term's polarity;
+* a token equal to a ``word`` term is a hit worth the term's polarity (a
+  word without a polarity is no hit);
 * an ``intensifier`` just before a hit multiplies it by its intensity,
   clipped to [-1, 1];
 * a ``negation`` just before the hit, or just before that intensifier,
@@ -41,11 +42,13 @@ def _normalised_lexicon(lexicon: DataFrame) -> DataFrame:
 
 
 def _hit(weight: Column, prev_kind: Column, prev_weight: Column, prev2_kind: Column) -> Column:
-    """Value of a hit with base ``weight`` given the two tokens before it."""
-    boosted = F.when(
-        prev_kind == INTENSIFIER,
-        F.greatest(F.lit(-1.0), F.least(F.lit(1.0), weight * prev_weight)),
-    ).otherwise(weight)
+    """Value of a hit with base ``weight`` given the two tokens before it;
+    null (no hit) when the word has no polarity."""
+    boosted = (
+        F.when(weight.isNull(), F.lit(None).cast("double"))
+        .when(prev_kind == INTENSIFIER, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), weight * prev_weight)))
+        .otherwise(weight)
+    )
     negated = (F.coalesce(prev_kind, F.lit("")) == NEGATION) | (
         (F.coalesce(prev_kind, F.lit("")) == INTENSIFIER) & (F.coalesce(prev2_kind, F.lit("")) == NEGATION)
     )

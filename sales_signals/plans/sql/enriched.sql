@@ -41,7 +41,7 @@ posts AS (
 hits AS (
     SELECT p.date, p.post_text,
         list_filter(list_transform(p.toks, lambda t, i:
-            CASE WHEN m.kinds[t] = 'word' THEN
+            CASE WHEN m.kinds[t] = 'word' AND m.weights[t] IS NOT NULL THEN
                 (CASE WHEN i > 1 AND m.kinds[p.toks[i - 1]] = 'intensifier'
                       THEN greatest(-1.0, least(1.0, m.weights[t] * m.weights[p.toks[i - 1]]))
                       ELSE m.weights[t] END)

@@ -6,7 +6,7 @@ WITH sp AS (
 sh AS (
     SELECT sp.post_id, sp.fetched_at, sp.post_text,
         list_filter(list_transform(sp.toks, lambda t, i:
-            CASE WHEN m.kinds[t] = 'word' THEN
+            CASE WHEN m.kinds[t] = 'word' AND m.weights[t] IS NOT NULL THEN
                 (CASE WHEN i > 1 AND m.kinds[sp.toks[i - 1]] = 'intensifier'
                       THEN greatest(-1.0, least(1.0, m.weights[t] * m.weights[sp.toks[i - 1]]))
                       ELSE m.weights[t] END)
