@@ -3,6 +3,11 @@
 from __future__ import annotations
 
 import os
+
+# Small dense linear algebra in the tests runs fastest, and most
+# predictably, on one BLAS thread.
+os.environ.setdefault("OPENBLAS_NUM_THREADS", "1")
+
 import tempfile
 
 import duckdb
