@@ -12,6 +12,7 @@ is bounded by the calendar, not by the data volume.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,7 +42,11 @@ def stream_table(spark: SparkSession, path: str, declared, max_files: int | None
 
     ``max_files`` bounds the files taken per micro-batch, so a backlog is
     worked off in several batches."""
-    schema = spark.read.parquet(path).schema
+    try:
+        schema = spark.read.parquet(path).schema
+    except AnalysisException:
+        # Nothing has arrived yet: start from the declared columns.
+        schema = ", ".join(f"{name} {dtype}" for name, dtype in declared)
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
