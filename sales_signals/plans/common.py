@@ -1,14 +1,69 @@
-"""Inputs shared by the jobs."""
+"""Inputs shared by the jobs.
+
+The analyses read the enriched table that the ETL writes, as a data team's
+batch and dashboard jobs read the processed table: the ETL runs once per
+version of the raw inputs, and every later job scans the written Parquet,
+where column pruning and filter pushdown apply.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import prepare
+from ..session import job_folder
 from ..sources import tables
 
 
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs_path(spark, path)
+    return fs.exists(hpath)
+
+
+def fingerprint(spark: SparkSession, *paths: str) -> str:
+    """Names, sizes and modification times of the files under ``paths``,
+    from file-system metadata only; it changes whenever an input does."""
+    parts = []
+    for path in paths:
+        fs, hpath = _fs_path(spark, path)
+        if not fs.exists(hpath):
+            parts.append(f"{path}:missing")
+            continue
+        files = fs.listFiles(hpath, True)
+        while files.hasNext():
+            st = files.next()
+            parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+    return "|".join(sorted(parts))
+
+
+def raw_paths(tables_dir: str) -> tuple[str, str, str]:
+    return tuple(tables.table_path(tables_dir, n) for n in ("pos_lines", "social_posts", "lexicon"))
+
+
+def enriched_location(spark: SparkSession, tables_dir: str) -> str:
+    """Where the ETL keeps the enriched table of this version of the inputs."""
+    return job_folder(spark, "enriched_sales", tables_dir, fingerprint(spark, *raw_paths(tables_dir))) + "/table"
+
+
 def enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The enriched sales table built lazily from the folder's raw tables."""
+    """The enriched sales table of the folder's raw tables: the ETL's
+    written output, produced first if this version of the inputs has none."""
+    from .etl import run_etl
+
+    out = enriched_location(spark, tables_dir)
+    if exists(spark, out + "/_SUCCESS"):
+        return spark.read.parquet(out)
+    return run_etl(spark, *raw_paths(tables_dir), out)
+
+
+def enriched_lazy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The enriched table as one lazy plan over the raw tables, unwritten."""
+    from ..operators import prepare
+
     sales, posts, lexicon = tables.read_folder(spark, tables_dir)
     return prepare.enrich(sales, posts, lexicon)

@@ -33,7 +33,9 @@ def run_etl(spark: SparkSession, sales_path: str, posts_path: str, lexicon_path:
     posts = tables.read_social_posts(spark, posts_path, fmt)
     lexicon = tables.read_lexicon(spark, lexicon_path)
     out = prepare.enrich(sales, posts, lexicon)
-    sinks.write_table(out, out_path, out_fmt)
+    # Row groups of 16 MB let later scans split even a single output file.
+    options = {"parquet.block.size": str(16 * 1024 * 1024)} if out_fmt == "parquet" else None
+    sinks.write_table(out, out_path, out_fmt, options=options)
     written = read_enriched(spark, out_path, out_fmt)
     prepare.warn_on_nulls(prepare.validate(written).first()["null_cells"])
     return written
@@ -48,8 +50,11 @@ def read_enriched(spark: SparkSession, path: str, fmt: str = "parquet") -> DataF
 
 
 def etl_enrich_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ETL over a folder of tables, written under the session's output folder."""
-    out = job_folder(spark, "enriched_sales", tables_dir) + "/table"
+    """The ETL over a folder of tables, written under the session's output
+    folder, where the analysis jobs read it."""
+    from .common import enriched_location
+
+    out = enriched_location(spark, tables_dir)
     return run_etl(
         spark,
         tables.table_path(tables_dir, "pos_lines"),
@@ -111,5 +116,5 @@ def etl_row_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
             f"{name}_valid": F.count(parse_business_date(F.col("date"))),
         })
 
-    written = stages(prepare.enrich(sales, posts, lexicon), {"enriched_written": F.count(F.lit(1))})
+    written = stages(enriched(spark, tables_dir), {"enriched_written": F.count(F.lit(1))})
     return read_and_valid(sales, "pos_lines").unionByName(read_and_valid(posts, "social_posts")).unionByName(written)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> None:
+def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None,
+                options: dict | None = None) -> None:
     """Overwrite the table at ``path`` as a whole.
 
     CSV gets a header row and ``"`` as quote and escape character, so text
@@ -14,6 +15,8 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: li
     writer = df.write.mode("overwrite").format(fmt)
     if fmt == "csv":
         writer = writer.option("header", True).option("quote", '"').option("escape", '"')
+    for key, value in (options or {}).items():
+        writer = writer.option(key, value)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
