@@ -94,26 +94,18 @@ def describe(df: DataFrame, names: list[str] | None = None, approx: bool = False
             F.max("value").alias("max"),
         )
     else:
-        counted = stacked.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_c"))
-        w = F.col("_c")
-        n = F.sum(w)
-        mean = F.sum(F.col("value") * w) / n
-        stats = counted.groupBy("column_name").agg(
-            n.cast("bigint").alias("count"),
-            F.percentile("value", [0.25, 0.5, 0.75], w).alias("_q"),
+        # Moments from the rows (numerically stable merges); quartiles from
+        # the values reduced to (column, value, count) first.
+        moments = stacked.groupBy("column_name").agg(
+            F.count("value").alias("count"),
+            F.avg("value").alias("mean"),
+            F.stddev_samp("value").alias("std"),
             F.min("value").alias("min"),
             F.max("value").alias("max"),
-            F.sum(F.col("value") * w).alias("_s1"),
-        )
-        # The spread needs the mean, so a second pass over the counts.
-        sq = counted.join(stats.select("column_name", (F.col("_s1") / F.col("count")).alias("_m")), "column_name")
-        spread = sq.groupBy("column_name").agg(
-            F.sum(F.pow(F.col("value") - F.col("_m"), 2) * w).alias("_m2"),
-            F.first("_m").alias("mean"),
-        )
-        stats = stats.join(spread, "column_name").withColumn(
-            "std", F.when(F.col("count") >= 2, F.sqrt(F.col("_m2") / (F.col("count") - 1)))
         )
+        counted = stacked.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_c"))
+        quart = counted.groupBy("column_name").agg(F.percentile("value", [0.25, 0.5, 0.75], F.col("_c")).alias("_q"))
+        stats = moments.join(quart, "column_name")
     present = df.sparkSession.createDataFrame([(n, i) for i, n in enumerate(names)], "column_name string, _order int")
     out = present.join(stats, "column_name", "left").select(
         "column_name",
