@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from . import ranking
+
 MONEY = "decimal(38,2)"
 
 # The comparison dimensions of the dashboard, in display order.
@@ -242,13 +244,13 @@ def box_stats(df: DataFrame, by: str = "restaurant_type", measure: str = "quanti
 
     Rows are first reduced to ``(group, value, count)``, partially
     aggregated before the shuffle, so repeated values and hot groups cost
-    one entry per distinct value. Exact quartiles use those counts as
-    frequencies, and the fences are joined back to the distinct values
-    only, never to the rows.
+    one entry per distinct value. Exact quartiles are located by running
+    counts over those values, and the fences are joined back to the
+    distinct values only, never to the rows.
     """
     rows = df.where(F.col(by).isNotNull() & F.col(measure).isNotNull())
     values = rows.groupBy(by, F.col(measure).cast("double").alias("_x")).agg(F.count(F.lit(1)).alias("_c"))
-    quart = values.groupBy(by).agg(F.percentile("_x", [0.25, 0.5, 0.75], F.col("_c")).alias("_q")).select(
+    quart = ranking.exact_quantiles(values, [by], "_x", "_c", [0.25, 0.5, 0.75]).select(
         by, F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3")
     )
     fences = quart.select(

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
+from . import ranking
 from .prepare import null_cell_counts
 
 # Columns the batch analysis needs.
@@ -51,7 +51,9 @@ def dataset_profile(df: DataFrame, date_col: str = "date") -> DataFrame:
 
 def dimension_values(df: DataFrame, dims: list[str] | None = None) -> DataFrame:
     """Distinct non-null values of each filter dimension as text, numbered
-    from 1 in code point order within the dimension (so id 10 precedes 2)."""
+    from 1 in code point order within the dimension (so id 10 precedes 2).
+    Numbering uses range-partitioned running counts, so a dimension with
+    very many values is spread over many tasks."""
     dims = dims or FILTER_DIMENSIONS
     pairs = F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).cast("string").alias("value")) for d in dims])
     values = (
@@ -60,8 +62,7 @@ def dimension_values(df: DataFrame, dims: list[str] | None = None) -> DataFrame:
         .where(F.col("value").isNotNull())
         .distinct()
     )
-    w = Window.partitionBy("dimension").orderBy("value")
-    return values.withColumn("position", F.row_number().over(w))
+    return ranking.positions(values, ["dimension"], "value")
 
 
 def _numeric_names(df: DataFrame) -> list[str]:
@@ -77,8 +78,9 @@ def describe(df: DataFrame, names: list[str] | None = None, approx: bool = False
     """Count, mean, sample std, min, quartiles and max of each numeric column.
 
     Exact quartiles interpolate linearly between order statistics; the
-    values are first reduced to ``(column, value, count)`` so repeated
-    values are counted once. With ``approx`` the quartiles come from
+    values are first reduced to ``(column, value, count)`` and the order
+    statistics located by range-partitioned running counts, so no task
+    holds all values of a column. With ``approx`` the quartiles come from
     ``percentile_approx`` and memory stays bounded for any column.
     """
     names = names or _numeric_names(df)
@@ -104,7 +106,7 @@ def describe(df: DataFrame, names: list[str] | None = None, approx: bool = False
             F.max("value").alias("max"),
         )
         counted = stacked.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_c"))
-        quart = counted.groupBy("column_name").agg(F.percentile("value", [0.25, 0.5, 0.75], F.col("_c")).alias("_q"))
+        quart = ranking.exact_quantiles(counted, ["column_name"], "value", "_c", [0.25, 0.5, 0.75])
         stats = moments.join(quart, "column_name")
     present = df.sparkSession.createDataFrame([(n, i) for i, n in enumerate(names)], "column_name string, _order int")
     out = present.join(stats, "column_name", "left").select(
