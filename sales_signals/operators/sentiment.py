@@ -15,7 +15,7 @@ A post's score is the mean of its lexicon hits:
 Scoring is a narrow projection made of Spark's higher-order array functions,
 so it needs no shuffle and no Python. A lexicon up to ``MAP_LEXICON_LIMIT``
 terms is inlined as map literals; a larger one is joined to the exploded
-tokens of the distinct texts instead, so nothing large passes the driver.
+tokens of the distinct texts instead, so nothing large passes the Spark driver.
 """
 
 from __future__ import annotations

@@ -42,11 +42,11 @@ def run_etl(spark: SparkSession, sales_path: str, posts_path: str, lexicon_path:
 
 
 def read_enriched(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """An enriched table written by ``run_etl``."""
-    df = spark.read.format(fmt).load(path)
+    """An enriched table written by ``run_etl``. CSV loses the types, so it
+    is cast back by name; a malformed date stops the read."""
     if fmt == "csv":
-        raise ValueError("read CSV output with sources.tables.read_table and a declared schema")
-    return df
+        return tables.read_table(spark, path, tables.ENRICHED, fmt="csv")
+    return spark.read.format(fmt).load(path)
 
 
 def etl_enrich_sales(spark: SparkSession, tables_dir: str) -> DataFrame:

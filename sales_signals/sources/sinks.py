@@ -14,7 +14,14 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: li
     """
     writer = df.write.mode("overwrite").format(fmt)
     if fmt == "csv":
-        writer = writer.option("header", True).option("quote", '"').option("escape", '"')
+        # Keep microseconds, which the default CSV timestamp layout drops.
+        writer = (
+            writer.option("header", True).option("quote", '"').option("escape", '"')
+            .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+            .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+        )
     for key, value in (options or {}).items():
         writer = writer.option(key, value)
     if partition_by:

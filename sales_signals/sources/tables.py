@@ -45,7 +45,14 @@ LEXICON = [
     ("intensity", "double"),
 ]
 
-DECLARED = {"pos_lines": POS_LINES, "social_posts": SOCIAL_POSTS, "lexicon": LEXICON}
+# Declared types of the enriched table the ETL writes.
+ENRICHED = [(n, "date" if n == "date" else t) for n, t in POS_LINES] + [
+    ("sales", "decimal(38,2)"),
+    ("sentiment", "double"),
+    ("num_posts", "bigint"),
+]
+
+DECLARED = {"pos_lines": POS_LINES, "social_posts": SOCIAL_POSTS, "lexicon": LEXICON, "enriched": ENRICHED}
 
 
 def conform(df: DataFrame, declared: list[tuple[str, str]]) -> DataFrame:
@@ -65,6 +72,8 @@ def conform(df: DataFrame, declared: list[tuple[str, str]]) -> DataFrame:
         source_type = df.schema[name].dataType.simpleString()
         if source_type == "boolean" and dtype == "int":
             c = c.cast("int")
+        elif source_type == "string" and dtype == "date":
+            c = F.to_date(c, "yyyy-MM-dd")
         elif source_type != dtype:
             c = c.cast(dtype)
         if dtype == "double":
@@ -94,6 +103,8 @@ def read_table(spark: SparkSession, path: str, declared: list[tuple[str, str]],
             .option("escape", '"')
             .option("nullValue", "NA")
             .option("multiLine", multi_line)
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
             .csv(path)
         )
         df = df.select(*[F.when(F.col(f"`{c}`") != "", F.col(f"`{c}`")).alias(c) for c in df.columns])

@@ -119,3 +119,14 @@ def test_csv_round_trip_with_quotes_and_na(spark):
     sinks.write_table(df, out, fmt="csv")
     back = tables.read_table(spark, out, tables.SOCIAL_POSTS, fmt="csv")
     assert sorted(back.collect()) == sorted(df.collect())
+
+
+def test_etl_writes_and_reads_back_csv(spark, small_dir):
+    from sales_signals.plans import etl
+
+    out = os.path.join(tempfile.mkdtemp(prefix="etl-csv-"), "enriched")
+    paths = [tables.table_path(small_dir, n) for n in ("pos_lines", "social_posts", "lexicon")]
+    back = etl.run_etl(spark, *paths, out, out_fmt="csv")
+    parquet = etl.run_etl(spark, *paths, out + "-parquet")
+    assert back.schema == parquet.schema
+    assert back.exceptAll(parquet).count() == 0 and parquet.exceptAll(back).count() == 0
