@@ -3,8 +3,8 @@
 Both inputs are read as file streams and unioned into one query, so their
 micro-batches are applied one at a time, in order. Each batch:
 
-1. stores its valid sale lines, with revenue, under ``lines/``,
-   partitioned by day and batch id;
+1. stores its valid sale lines, with revenue, under
+   ``lines/batch_id=<id>``, sorted by day so a day filter skips row groups;
 2. stores its posts' per-day partial sums (score sum, post count, count of
    posts with text) under ``daily/batch_id=<id>``;
 3. rewrites the ``enriched/`` partitions of every day the batch touched:
@@ -49,13 +49,6 @@ def _dynamic(df: DataFrame, path: str, *partition_by: str) -> None:
     )
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def apply_batch(batch: DataFrame, batch_id: int, lexicon: DataFrame, folder: str) -> None:
     """Apply one micro-batch of lines and posts to the stored state and
     rewrite the enriched days it touched."""
@@ -68,14 +61,16 @@ def apply_batch(batch: DataFrame, batch_id: int, lexicon: DataFrame, folder: str
         F.count(F.lit(1)).alias("posts"),
         F.count("post_text").alias("num_posts"),
     )
-    _dynamic(lines.withColumn("batch_id", F.lit(batch_id)), f"{folder}/lines", "date", "batch_id")
+    upserts.write_batch(lines.sortWithinPartitions("date"), f"{folder}/lines", batch_id)
     upserts.write_batch(partial, f"{folder}/daily", batch_id)
-    touched = lines.select("date").unionByName(partial.select("date")).distinct()
-    if not _exists(spark, f"{folder}/lines"):
+    # The touched days number at most one per calendar day, so they are
+    # listed in the filter that reaches the Parquet scan.
+    touched = [r["date"] for r in lines.select("date").unionByName(partial.select("date")).distinct().collect()]
+    if not touched:
         batch.unpersist()
         return
     stored = spark.read.parquet(f"{folder}/lines").drop("batch_id")
-    day_lines = stored.join(F.broadcast(touched), "date", "left_semi")
+    day_lines = stored.where(F.col("date").isin(touched))
     days = spark.read.parquet(f"{folder}/daily").groupBy("date").agg(
         (F.sum("score_sum") / F.sum("posts")).alias("sentiment"),
         F.sum("num_posts").alias("num_posts"),
