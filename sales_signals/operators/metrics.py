@@ -278,11 +278,12 @@ def box_stats(df: DataFrame, by: str = "restaurant_type", measure: str = "quanti
 
 
 def box_stats_approx(df: DataFrame, by: str = "restaurant_id", measure: str = "sales",
-                     accuracy: int = 10000) -> DataFrame:
+                     accuracy: int = 1000) -> DataFrame:
     """Exact row count and approximate quartiles of ``measure`` per group.
 
     ``percentile_approx`` keeps a bounded quantile summary per group (rank
-    error about n / ``accuracy``), so memory does not grow with group size.
+    error about n / ``accuracy``; 1000 gives 0.001 n, well inside a 0.01
+    quantile tolerance), so memory does not grow with group size.
     """
     rows = df.where(F.col(by).isNotNull() & F.col(measure).isNotNull())
     q = F.percentile_approx(F.col(measure).cast("double"), [0.25, 0.5, 0.75], accuracy)

@@ -74,7 +74,7 @@ def _stacked_numeric(df: DataFrame, names: list[str]) -> DataFrame:
     return _unpivot(df.select(*[F.col(f"`{n}`").cast("double").alias(n) for n in names]), names, "column_name", "value")
 
 
-def describe(df: DataFrame, names: list[str] | None = None, approx: bool = False, accuracy: int = 10000) -> DataFrame:
+def describe(df: DataFrame, names: list[str] | None = None, approx: bool = False, accuracy: int = 1000) -> DataFrame:
     """Count, mean, sample std, min, quartiles and max of each numeric column.
 
     Exact quartiles interpolate linearly between order statistics; the

@@ -167,3 +167,18 @@ def test_grouped_revenue_adds_up_to_total(spark, small_dir):
     by_rest = metrics.kpis_by(e.where("restaurant_id is not null"), "restaurant_id")
     non_null_total = metrics.kpis(e.where("restaurant_id is not null")).collect()[0]["total_sales"]
     assert sum(r["total_sales"] for r in by_rest.collect()) == non_null_total <= total
+
+
+def test_approximate_quartiles_stay_within_a_hundredth(spark, odd_dir):
+    import numpy as np
+
+    from sales_signals.plans import dashboard
+
+    cal = dashboard.enriched_calendar(spark, odd_dir)
+    approx = {r["column_name"]: r for r in dashboard.describe_numeric_approx(spark, odd_dir).collect()}
+    for name in ("quantity_sold", "sales", "sentiment", "ticket_id", "week"):
+        vals = np.array([float(r[0]) for r in cal.select(name).where(f"{name} is not null").collect()])
+        for key, p in (("q1", 0.25), ("median", 0.5), ("q3", 0.75)):
+            got = approx[name][key]
+            low, high = np.quantile(vals, [p - 0.01, p + 0.01])
+            assert low <= got <= high and got in set(vals), (name, key, got, low, high)
