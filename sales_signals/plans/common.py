@@ -67,3 +67,15 @@ def enriched_lazy(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     sales, posts, lexicon = tables.read_folder(spark, tables_dir)
     return prepare.enrich(sales, posts, lexicon)
+
+
+def materialized(spark: SparkSession, name: str, tables_dir: str, build, *params: str) -> DataFrame:
+    """A derived table written once per version of the folder's raw inputs
+    (and ``params``) and read back by every job that needs it. Writing it
+    also cuts the lineage of expensive stages such as per-series fits."""
+    from ..sources import sinks
+
+    out = job_folder(spark, name, tables_dir, fingerprint(spark, *raw_paths(tables_dir)), *params) + "/table"
+    if not exists(spark, out + "/_SUCCESS"):
+        sinks.write_table(build(), out)
+    return spark.read.parquet(out)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import forecast, metrics, stats
-from .common import enriched
+from .common import enriched, materialized
 
 RESTAURANT = ("restaurant_id",)
 ITEM = ("menu_item_name",)
@@ -55,8 +55,12 @@ def correlation_by_restaurant(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def _restaurant_fits(spark: SparkSession, tables_dir: str, horizon: int = 7) -> DataFrame:
-    series = regularize_daily(spark, tables_dir)
-    return forecast.fit_series(series, RESTAURANT, "quantity", horizon)
+    """Full-series fits of every restaurant, fitted once and shared by the
+    fit report and the forecasts."""
+    def build() -> DataFrame:
+        return forecast.fit_series(regularize_daily(spark, tables_dir), RESTAURANT, "quantity", horizon)
+
+    return materialized(spark, "restaurant_fits", tables_dir, build, f"horizon={horizon}")
 
 
 def arima_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
