@@ -11,8 +11,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sales_signals.llm import byte_bpe, line_dedup, mixing, simhash, toxicity
+from sales_signals.llm import (
+    bit_mixing,
+    byte_bpe,
+    embedding_links,
+    licences,
+    line_dedup,
+    line_quality,
+    main_text,
+    mixing,
+    simhash,
+    toxicity,
+)
 from sales_signals.llm.common import table
+from sales_signals.llm.licence_texts import KNOWN
 
 
 def _fold(folds: int) -> Column:
@@ -62,3 +74,36 @@ def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The lines of every document that repeat an earlier line of the corpus:
     (doc_id, n_lines, n_removed, removed_lines, first_ids)."""
     return line_dedup.line_report(table(spark, tables_dir, "documents"))
+
+
+def licence_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licences that documents are or state: (doc_id, whole_text, notices)."""
+    known = spark.createDataFrame(KNOWN, "licence string, text string")
+    return licences.scan(table(spark, tables_dir, "documents"), known)
+
+
+def linked_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near-duplicate vectors of each label: (vec_id, n_links, component_id, kept)."""
+    return embedding_links.linked_vectors(table(spark, tables_dir, "embeddings"), threshold=0.93)
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page: (page_id, url, text, n_chars)."""
+    return main_text.page_texts(table(spark, tables_dir, "pages"))
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word and line counts of every document and whether to keep it."""
+    return line_quality.judge(table(spark, tables_dir, "documents"), host="source")
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """log10 probability of every document: (doc_id, held_out, n_tokens,
+    n_known, train_tokens, base_score, score).
+
+    The model learns from documents outside fold 2 of 7; those in it are
+    marked ``held_out``. A null doc_id is in no fold: it teaches nothing.
+    """
+    scored = bit_mixing.score(table(spark, tables_dir, "documents"), _fold(7) != 2)
+    held_out = F.coalesce(_fold(7) == 2, F.lit(False)).alias("held_out")
+    return scored.select("doc_id", held_out, *scored.columns[1:])

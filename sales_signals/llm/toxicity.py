@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,16 +20,25 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-TERM = re.compile(rb"[a-z\x80-\xff]+")
+WORDS = re.compile(rb"[a-z\x80-\xff]+")
 #: Examples of one index block.
 BLOCK = 64
 #: Labelled examples that a model learns from at most, chosen by hashed id.
 MAX_EXAMPLES = 30_000
 
 
-def term_counts(text: bytes) -> Counter[bytes]:
-    """Occurrences of each term (letters only, A-Z in lower case)."""
-    return Counter(TERM.findall(text.lower()))
+def term_counts(text: bytes, among: Container[bytes] | None = None) -> Counter[bytes]:
+    """Occurrences of each term, or of those ``among`` some.
+
+    Terms are words (letters only, A-Z in lower case) and their first four and
+    six bytes, which stand for stems in languages that inflect.
+    """
+    counts: Counter[bytes] = Counter()
+    for word, n in Counter(WORDS.findall(text.lower())).items():
+        for term in {word[:4], word[:6], word}:
+            if among is None or term in among:
+                counts[term] += n
+    return counts
 
 
 @dataclass
@@ -201,10 +210,7 @@ def learn(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES)
 
     def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [
-                [(term, n) for term, n in term_counts(text.as_py()).items() if term in candidates]
-                for text in batch["text"]
-            ]
+            found = [list(term_counts(text.as_py(), candidates).items()) for text in batch["text"]]
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
@@ -233,8 +239,7 @@ def score(text: Column, index: ToxicityIndex) -> Column:
         for column in columns:
             found = []
             for text in column:
-                counts = Counter([term for term in TERM.findall(text.as_py().lower()) if term in index.idf])
-                key = tuple(sorted(counts.items()))
+                key = tuple(sorted(term_counts(text.as_py(), index.idf).items()))
                 if key not in seen:
                     if len(seen) > 100_000:
                         seen.clear()
