@@ -165,10 +165,7 @@ def mix(sized: DataFrame, weights: Sequence[int] = (1, 2, 3)) -> DataFrame:
         units.where("size = 0").select("source", "doc_id", "size", "n_rows", F.lit(0.0))
     )
     whole = F.when(F.col("size") > 0, F.floor("rate")).otherwise(0)
-    return rounded.join(
-        F.broadcast(targets.withColumn("rate", rates)) if most else targets.withColumn("rate", rates),
-        rounded.source.eqNullSafe(targets.source),
-    ).select(
+    return rounded.join(targets.withColumn("rate", rates), rounded.source.eqNullSafe(targets.source)).select(
         "doc_id",
         rounded.source,
         "size",
