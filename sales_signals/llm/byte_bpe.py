@@ -26,7 +26,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 
 #: Encoded stretches a task remembers before it starts afresh. This bounds a
 #: worker's memory and changes no result.
-REMEMBERED = 400_000
+REMEMBERED = 250_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -138,7 +138,7 @@ class Encoder:
             yield b"".join([self.known[stretch] for stretch in found])
 
 
-def _slices(texts: pa.Array, most: int = 4_000_000) -> Iterator[list[str]]:
+def _slices(texts: pa.Array, most: int = 2_000_000) -> Iterator[list[str]]:
     """Texts of a column in runs of about ``most`` characters."""
     run, size = [], 0
     for text in texts:
