@@ -18,9 +18,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted layouts: anchored patterns and the matching Spark datetime formats.
-ISO_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-ISO_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-US_DAY = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+ISO_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+ISO_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+US_DAY = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 
 
 def parse_business_date(text: Column) -> Column:

@@ -80,11 +80,16 @@ def daily_totals(df: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
 
 def daily_panel(df: DataFrame) -> DataFrame:
     """Daily units, revenue and mean sentiment on one row per day, in one
-    aggregate rather than three aligned series."""
+    aggregate rather than three aligned series.
+
+    All lines of a day carry the day's sentiment, so it is taken as it is: an
+    average would differ in its last digit from day to day and make constant
+    sentiment look varied.
+    """
     return df.groupBy("date").agg(
         count_sum("quantity_sold").alias("quantity"),
         money_sum("sales").alias("revenue"),
-        F.avg("sentiment").alias("sentiment"),
+        F.max("sentiment").alias("sentiment"),
     )
 
 
@@ -151,8 +156,9 @@ def type_revenue_gap(totals: DataFrame, by: str = "restaurant_type") -> DataFram
 def meal_share(df: DataFrame, by: str = "meal_type") -> DataFrame:
     """Revenue per meal type and its share of the returned total."""
     totals = df.where(F.col(by).isNotNull()).groupBy(by).agg(money_sum("sales").alias("sales"))
-    grand = F.sum(F.col("sales").cast("double")).over(Window.partitionBy())
-    shared = totals.withColumn("share", F.when(grand != 0, F.col("sales").cast("double") / grand))
+    # The total is a decimal, so amounts that cancel out give exactly zero.
+    grand = F.sum("sales").over(Window.partitionBy())
+    shared = totals.withColumn("share", F.when(grand != 0, F.col("sales").cast("double") / grand.cast("double")))
     return _ranked(shared, F.desc("sales"), F.asc(by))
 
 

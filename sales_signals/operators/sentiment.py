@@ -13,21 +13,18 @@ A post's score is the mean of its lexicon hits:
 * a post without hits, or with null text, scores 0.0.
 
 Scoring is a narrow projection made of Spark's higher-order array functions,
-so it needs no shuffle and no Python. A lexicon up to ``MAP_LEXICON_LIMIT``
-terms is inlined as map literals; a larger one is joined to the exploded
-tokens of the distinct texts instead, so nothing large passes the Spark driver.
+so it needs no shuffle and no Python. The lexicon is one map literal.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import nfc, tokens
 
-# Lexicons up to this many terms are inlined into the plan as map literals.
-MAP_LEXICON_LIMIT = 5000
-
 WORD, INTENSIFIER, NEGATION = "word", "intensifier", "negation"
 
 
@@ -55,14 +52,11 @@ def _hit(weight: Column, prev_kind: Column, prev_weight: Column, prev2_kind: Col
     return F.when(negated, boosted * F.lit(-0.5)).otherwise(boosted)
 
 
-def _score_with_maps(df: DataFrame, text_col: str, terms: list) -> DataFrame:
-    kind_map = F.create_map(*[x for t in terms for x in (F.lit(t[0]), F.lit(t[1]))])
-    weight_map = F.create_map(*[x for t in terms for x in (F.lit(t[0]), F.lit(t[2]).cast("double"))])
+def _score_with_map(df: DataFrame, text_col: str, terms: list) -> DataFrame:
+    entry = "map<string,struct<k:string,w:double>>"
+    known = F.from_json(F.lit(json.dumps({term: {"k": kind, "w": weight} for term, kind, weight in terms})), entry)
     # Each token's lexicon kind and weight, computed once per post.
-    info = F.transform(
-        tokens(F.col(text_col)),
-        lambda t: F.struct(F.try_element_at(kind_map, t).alias("k"), F.try_element_at(weight_map, t).alias("w")),
-    )
+    info = F.transform(tokens(F.col(text_col)), lambda token: F.try_element_at(known, token))
     scored = df.withColumn("_info", info)
     # Pair every token with the one and the two before it.
     blank = F.array(F.struct(F.lit(None).cast("string").alias("k"), F.lit(None).cast("double").alias("w")))
@@ -80,46 +74,16 @@ def _score_with_maps(df: DataFrame, text_col: str, terms: list) -> DataFrame:
     return scored.withColumn("score", score).drop("_info")
 
 
-def _score_with_join(df: DataFrame, text_col: str, lexicon: DataFrame) -> DataFrame:
-    """Score distinct texts by joining their exploded tokens to the lexicon."""
-    texts = df.select(F.col(text_col).alias("_text")).where(F.col("_text").isNotNull()).distinct()
-    toks = texts.select("_text", tokens(F.col("_text")).alias("_toks"))
-    positions = toks.select(
-        "_text",
-        F.posexplode("_toks").alias("_pos", "_tok"),
-        "_toks",
-    ).select(
-        "_text",
-        "_tok",
-        F.when(F.col("_pos") >= 1, F.get(F.col("_toks"), F.col("_pos") - 1)).alias("_prev"),
-        F.when(F.col("_pos") >= 2, F.get(F.col("_toks"), F.col("_pos") - 2)).alias("_prev2"),
-    )
-    words = lexicon.where(F.col("kind") == WORD).select(F.col("term").alias("_tok"), F.col("weight").alias("_w"))
-    prev = lexicon.select(F.col("term").alias("_prev"), F.col("kind").alias("_pk"), F.col("weight").alias("_pw"))
-    prev2 = lexicon.select(F.col("term").alias("_prev2"), F.col("kind").alias("_p2k"))
-    hits = (
-        positions.join(words, "_tok")
-        .join(prev, "_prev", "left")
-        .join(prev2, "_prev2", "left")
-        .where(F.col("_w").isNotNull())
-        .select("_text", _hit(F.col("_w"), F.col("_pk"), F.col("_pw"), F.col("_p2k")).alias("_hit"))
-    )
-    scores = hits.groupBy("_text").agg(F.avg("_hit").alias("_score"))
-    scored = df.join(scores, df[text_col].eqNullSafe(scores["_text"]), "left")
-    return scored.withColumn("score", F.coalesce(F.col("_score"), F.lit(0.0))).drop("_text", "_score")
-
-
-def score_posts(posts: DataFrame, lexicon: DataFrame, text_col: str = "post_text",
-                map_limit: int = MAP_LEXICON_LIMIT) -> DataFrame:
-    """Every post with its polarity ``score`` in [-1, 1]; repeats kept."""
-    lex = _normalised_lexicon(lexicon)
-    head = lex.limit(map_limit + 1).collect()
-    if len(head) <= map_limit:
-        terms = [(r["term"], r["kind"], r["weight"]) for r in head]
-        if terms:
-            return _score_with_maps(posts, text_col, terms)
+def score_posts(posts: DataFrame, lexicon: DataFrame, text_col: str = "post_text") -> DataFrame:
+    """Every post with its polarity ``score`` in [-1, 1]; repeats kept.
+
+    The lexicon is a fixed list of words that does not grow with the posts;
+    it becomes part of the plan, in batches and streams alike.
+    """
+    terms = [(r["term"], r["kind"], r["weight"]) for r in _normalised_lexicon(lexicon).collect()]
+    if not terms:
         return posts.withColumn("score", F.lit(0.0))
-    return _score_with_join(posts, text_col, lex)
+    return _score_with_map(posts, text_col, terms)
 
 
 def daily_sentiment(scored: DataFrame, date_col: str = "date", text_col: str = "post_text") -> DataFrame:

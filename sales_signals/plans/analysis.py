@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 from ..operators import forecast, metrics, quality, seasonality, stats
 from ..session import job_folder
 from ..sources import sinks
-from .common import enriched
+from .common import enriched, enriched_lazy
 
 
 def required_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five columns the analysis needs, each marked present; fails
-    naming any that are missing."""
-    return quality.required_columns(enriched(spark, tables_dir))
+    naming any that are missing. Only schemas are read."""
+    return quality.required_columns(enriched_lazy(spark, tables_dir))
 
 
 def dataset_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -138,6 +138,7 @@ def metrics_report(e: DataFrame, horizon: int = 7, fit_on: str = "full") -> Data
 def batch_analysis_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the batch metrics table, write it under the session's output
     folder and return the written table."""
+    quality.required_columns(enriched_lazy(spark, tables_dir))  # before any work
     report = metrics_report(enriched(spark, tables_dir))
     out = job_folder(spark, "metrics_report", tables_dir) + "/table"
     sinks.write_table(report, out)

@@ -8,6 +8,9 @@ where column pruning and filter pushdown apply.
 
 from __future__ import annotations
 
+import hashlib
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..session import job_folder
@@ -25,40 +28,69 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def fingerprint(spark: SparkSession, *paths: str) -> str:
-    """Names, sizes and modification times of the files under ``paths``,
-    from file-system metadata only; it changes whenever an input does."""
-    parts = []
+def version(spark: SparkSession, *paths: str) -> str:
+    """Size, file count and modification time of each input, and the library's
+    code. It changes whenever an input or the way it is processed does; each
+    input costs one call, however many files it has."""
+    code = hashlib.sha1()
+    for package in ("functions", "operators", "plans", "sources"):
+        for module in sorted((Path(__file__).parent.parent / package).glob("*.py")):
+            code.update(module.read_bytes())
+    parts = [code.hexdigest()]
     for path in paths:
         fs, hpath = _fs_path(spark, path)
         if not fs.exists(hpath):
             parts.append(f"{path}:missing")
             continue
-        files = fs.listFiles(hpath, True)
-        while files.hasNext():
-            st = files.next()
-            parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
-    return "|".join(sorted(parts))
+        summary = fs.getContentSummary(hpath)
+        changed = fs.getFileStatus(hpath).getModificationTime()
+        parts.append(f"{path}:{summary.getLength()}:{summary.getFileCount()}:{changed}")
+    return "|".join(parts)
+
+
+def read_note(spark: SparkSession, path: str) -> str | None:
+    """Text of a small file, None if there is none."""
+    if not exists(spark, path):
+        return None
+    return "\n".join(row.value for row in spark.read.text(path).collect())
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file, replacing the one this library wrote before."""
+    fs, hpath = _fs_path(spark, path)
+    stream = fs.create(hpath, True)
+    stream.write(bytearray(text.encode("utf-8")))
+    stream.close()
 
 
 def raw_paths(tables_dir: str) -> tuple[str, str, str]:
     return tuple(tables.table_path(tables_dir, n) for n in ("pos_lines", "social_posts", "lexicon"))
 
 
-def enriched_location(spark: SparkSession, tables_dir: str) -> str:
-    """Where the ETL keeps the enriched table of this version of the inputs."""
-    return job_folder(spark, "enriched_sales", tables_dir, fingerprint(spark, *raw_paths(tables_dir))) + "/table"
+def refreshed(spark: SparkSession, name: str, tables_dir: str, build, *params: str, always: bool = False) -> DataFrame:
+    """A derived table kept in one place for the folder and ``params``.
+
+    ``build(path)`` writes it anew, over the last one, if the inputs or the
+    code have changed since, or ``always``; otherwise the written table is
+    read back.
+    """
+    folder = job_folder(spark, name, tables_dir, *params)
+    now = version(spark, *raw_paths(tables_dir))
+    if always or read_note(spark, f"{folder}/version.txt") != now:
+        write_note(spark, f"{folder}/version.txt", "being written")
+        build(f"{folder}/table")
+        write_note(spark, f"{folder}/version.txt", now)
+    return spark.read.parquet(f"{folder}/table")
 
 
-def enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
+def enriched(spark: SparkSession, tables_dir: str, always: bool = False) -> DataFrame:
     """The enriched sales table of the folder's raw tables: the ETL's
-    written output, produced first if this version of the inputs has none."""
+    written output, produced first if there is none of these inputs."""
     from .etl import run_etl
 
-    out = enriched_location(spark, tables_dir)
-    if exists(spark, out + "/_SUCCESS"):
-        return spark.read.parquet(out)
-    return run_etl(spark, *raw_paths(tables_dir), out)
+    return refreshed(
+        spark, "enriched_sales", tables_dir, lambda out: run_etl(spark, *raw_paths(tables_dir), out), always=always
+    )
 
 
 def enriched_lazy(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,7 +107,4 @@ def materialized(spark: SparkSession, name: str, tables_dir: str, build, *params
     also cuts the lineage of expensive stages such as per-series fits."""
     from ..sources import sinks
 
-    out = job_folder(spark, name, tables_dir, fingerprint(spark, *raw_paths(tables_dir)), *params) + "/table"
-    if not exists(spark, out + "/_SUCCESS"):
-        sinks.write_table(build(), out)
-    return spark.read.parquet(out)
+    return refreshed(spark, name, tables_dir, lambda out: sinks.write_table(build(), out), *params)

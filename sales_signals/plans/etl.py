@@ -52,16 +52,7 @@ def read_enriched(spark: SparkSession, path: str, fmt: str = "parquet") -> DataF
 def etl_enrich_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ETL over a folder of tables, written under the session's output
     folder, where the analysis jobs read it."""
-    from .common import enriched_location
-
-    out = enriched_location(spark, tables_dir)
-    return run_etl(
-        spark,
-        tables.table_path(tables_dir, "pos_lines"),
-        tables.table_path(tables_dir, "social_posts"),
-        tables.table_path(tables_dir, "lexicon"),
-        out,
-    )
+    return enriched(spark, tables_dir, always=True)
 
 
 def score_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,8 +79,11 @@ def dedupe_pos_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def null_cell_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Null cells across the enriched table and whether there are none."""
-    return prepare.validate(enriched(spark, tables_dir))
+    """Null cells across the enriched table and whether there are none; a
+    table with null cells is warned about on every run."""
+    checked = prepare.validate(enriched(spark, tables_dir))
+    prepare.warn_on_nulls(checked.first()["null_cells"])
+    return checked
 
 
 def null_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -49,7 +49,7 @@ def correlation_by_restaurant(spark: SparkSession, tables_dir: str) -> DataFrame
     daily = e.groupBy("restaurant_id", "date").agg(
         metrics.count_sum("quantity_sold").alias("quantity"),
         metrics.money_sum("sales").alias("revenue"),
-        F.avg("sentiment").alias("sentiment"),
+        F.max("sentiment").alias("sentiment"),
     )
     return stats.correlation(daily.drop("date"), keys=RESTAURANT)
 

@@ -55,6 +55,13 @@ ENRICHED = [(n, "date" if n == "date" else t) for n, t in POS_LINES] + [
 DECLARED = {"pos_lines": POS_LINES, "social_posts": SOCIAL_POSTS, "lexicon": LEXICON, "enriched": ENRICHED}
 
 
+# Cells of a CSV file that stand for a missing value.
+CSV_NULLS = [
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA",
+    "NULL", "NaN", "None", "n/a", "nan", "null",
+]
+
+
 def conform(df: DataFrame, declared: list[tuple[str, str]]) -> DataFrame:
     """Cast declared columns by name; keep undeclared columns after them.
 
@@ -74,6 +81,8 @@ def conform(df: DataFrame, declared: list[tuple[str, str]]) -> DataFrame:
             c = c.cast("int")
         elif source_type == "string" and dtype == "date":
             c = F.to_date(c, "yyyy-MM-dd")
+        elif source_type == "string" and dtype == "double":
+            c = c.try_cast(dtype)
         elif source_type != dtype:
             c = c.cast(dtype)
         if dtype == "double":
@@ -107,7 +116,7 @@ def read_table(spark: SparkSession, path: str, declared: list[tuple[str, str]],
             .option("ignoreTrailingWhiteSpace", False)
             .csv(path)
         )
-        df = df.select(*[F.when(F.col(f"`{c}`") != "", F.col(f"`{c}`")).alias(c) for c in df.columns])
+        df = df.select(*[F.when(~F.col(f"`{c}`").isin(CSV_NULLS), F.col(f"`{c}`")).alias(c) for c in df.columns])
     else:
         df = spark.read.format(fmt).load(path)
     return conform(df, declared)

@@ -182,3 +182,20 @@ def test_approximate_quartiles_stay_within_a_hundredth(spark, odd_dir):
             got = approx[name][key]
             low, high = np.quantile(vals, [p - 0.01, p + 0.01])
             assert low <= got <= high and got in set(vals), (name, key, got, low, high)
+
+
+def test_statistics_of_constant_sentiment_and_cancelled_revenue_are_undefined(spark):
+    from pyspark.sql import functions as F
+
+    from sales_signals.operators import stats
+
+    rows = [(f"2024-01-{day:02d}", day * 7 + line, f"{day}.{line}0", 0.1 + 0.2, "Cafe", "Lunch")
+            for day in range(1, 12) for line in range(day % 4 + 1)]
+    df = spark.createDataFrame(rows, "date string, quantity_sold long, sales string, sentiment double, "
+                                     "restaurant_type string, meal_type string")
+    df = df.withColumn("date", F.to_date("date")).withColumn("sales", F.col("sales").cast("decimal(38,2)"))
+    assert {r["r"] for r in stats.correlation(metrics.daily_panel(df)).collect()} == {None}
+    assert {r["slope"] for r in stats.trendline(metrics.daily_panel(df)).collect()} == {None}
+    sales = spark.createDataFrame([("Lunch", "0.10"), ("Lunch", "0.20"), ("Dinner", "-0.30")], "meal_type string, sales string")
+    shares = metrics.meal_share(sales.withColumn("sales", F.col("sales").cast("decimal(38,2)"))).collect()
+    assert [r["share"] for r in shares] == [None, None]

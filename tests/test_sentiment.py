@@ -9,9 +9,6 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from sales_signals.operators import sentiment
-from sales_signals.sources import tables
-
-from .conftest import data_dir
 
 LEXICON = [("bueno", "es", "word", 0.8, None), ("increíble", "es", "word", 0.9, None),
            ("malo", "es", "word", -0.6, None), ("muy", "es", "intensifier", None, 1.5),
@@ -20,15 +17,20 @@ LEXICON = [("bueno", "es", "word", 0.8, None), ("increíble", "es", "word", 0.9,
 LEX_SCHEMA = "term string, lang string, kind string, polarity double, intensity double"
 
 
-def score(spark, texts, map_limit=sentiment.MAP_LEXICON_LIMIT):
-    lex = spark.createDataFrame(LEXICON, LEX_SCHEMA)
+def score(spark, texts, more=()):
+    lex = spark.createDataFrame(LEXICON + list(more), LEX_SCHEMA)
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, post_text string")
-    rows = sentiment.score_posts(df, lex, map_limit=map_limit).orderBy("i").collect()
+    rows = sentiment.score_posts(df, lex).orderBy("i").collect()
     return [r["score"] for r in rows]
 
 
-@pytest.mark.parametrize("map_limit", [sentiment.MAP_LEXICON_LIMIT, 0])
-def test_rules(spark, map_limit):
+# Invented terms that stand for a lexicon of several thousand words.
+MANY = [(f"zz{chr(97 + i // 676 % 26)}{chr(97 + i // 26 % 26)}{chr(97 + i % 26)}", "es", "word", 0.1, None)
+        for i in range(6000)]
+
+
+@pytest.mark.parametrize("more", [(), MANY], ids=["short lexicon", "long lexicon"])
+def test_rules(spark, more):
     got = score(spark, [
         "bueno",                 # hit
         "muy bueno",             # intensified and clipped: 1.2 -> 1.0
@@ -40,7 +42,7 @@ def test_rules(spark, map_limit):
         "",                      # empty text
         "poco malo!!",           # 0.5 * -0.6
         "Not good.",             # English negation
-    ], map_limit)
+    ], more)
     want = [0.8, 1.0, -0.4, -0.5, 0.1, 0.0, 0.0, 0.0, -0.3, -0.3]
     assert got == pytest.approx(want, abs=1e-12)
 
@@ -58,14 +60,3 @@ def test_case_form_and_spacing_do_not_change_scores(spark):
                 max_size=12))
 def test_scores_stay_in_range(spark, words):
     assert -1.0 <= score(spark, [" ".join(words)])[0] <= 1.0
-
-
-def test_map_and_join_paths_agree_on_real_posts(spark):
-    folder = data_dir("odd")
-    posts = tables.read_social_posts(spark, tables.table_path(folder, "social_posts"))
-    lex = tables.read_lexicon(spark, tables.table_path(folder, "lexicon"))
-    a = sentiment.score_posts(posts, lex).select("post_id", "fetched_at", "post_text", "score")
-    b = sentiment.score_posts(posts, lex, map_limit=0).select("post_id", "fetched_at", "post_text", "score")
-    ka = sorted((r["post_id"], str(r["fetched_at"]), r["post_text"] or "", round(r["score"], 9)) for r in a.collect())
-    kb = sorted((r["post_id"], str(r["fetched_at"]), r["post_text"] or "", round(r["score"], 9)) for r in b.collect())
-    assert ka == kb
