@@ -43,14 +43,13 @@ def to_token_ids(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
     little-endian unsigned 32-bit integers, and whether decoding them gives
     the text."""
     ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
-    text = F.coalesce("text", F.lit(""))
-    ids = docs.select("doc_id", "source", F.sha2(text, 256).alias("digest"), byte_bpe.encode(text, ranks).alias("ids"))
-    return ids.select(
+    both = docs.select("doc_id", "source", "text", byte_bpe.round_trip(F.col("text"), ranks).alias("both"))
+    return both.select(
         "doc_id",
         "source",
-        "ids",
-        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        (F.sha2(byte_bpe.decode(F.col("ids"), ranks), 256) == F.col("digest")).alias("round_trip"),
+        "both.ids",
+        (F.octet_length("both.ids") / 4).cast("long").alias("n_tokens"),
+        (F.col("both.decoded") == F.coalesce("text", F.lit("")).cast("binary")).alias("round_trip"),
     )
 
 

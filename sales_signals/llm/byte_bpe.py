@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import re
+from array import array
 from collections.abc import Iterator
 from heapq import heappop, heappush
 
@@ -64,9 +65,9 @@ def merge_pieces(pieces: list[bytes], ranks: dict[bytes, int], pairs: dict[int,
     start = of_byte[start]
     places = _first_places(start, pairs)
     waiting = sorted(places)
-    tokens = start.tolist()
-    after = list(range(1, len(tokens) + 1))
-    before = list(range(-1, len(tokens) - 1))
+    tokens = array("i", start.tolist())
+    after = array("i", range(1, len(tokens) + 1))
+    before = array("i", range(-1, len(tokens) - 1))
     rank_of = pairs.get
     while waiting:
         rank = heappop(waiting)
@@ -165,25 +166,42 @@ def encode(text: Column, ranks: dict[bytes, int]) -> Column:
     return encoded(F.coalesce(text, F.lit("")))
 
 
+def decode_ids(ids: bytes, tokens: dict[int, bytes]) -> bytes:
+    """Bytes that packed token ids stand for."""
+    return b"".join(map(tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+
+
 def decode(ids: Column, ranks: dict[bytes, int]) -> Column:
-    """Bytes that packed token ids stand for. Null stays null."""
+    """Bytes that a column of packed token ids stands for. Null stays null."""
 
     @F.arrow_udf(T.BinaryType())
     def decoded(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokens = {rank: token for token, rank in ranks.items()}
         for column in columns:
             packed = (value.as_py() for value in column)
-            yield pa.array(
-                [
-                    None if value is None else b"".join(map(tokens.__getitem__, np.frombuffer(value, "<u4").tolist()))
-                    for value in packed
-                ],
-                pa.binary(),
-            )
+            yield pa.array([None if value is None else decode_ids(value, tokens) for value in packed], pa.binary())
 
     return decoded(ids)
 
 
+def round_trip(text: Column, ranks: dict[bytes, int]) -> Column:
+    """Struct (ids, decoded): a text's packed ids, and what they decode to.
+
+    The same as ``encode`` and ``decode`` one after the other, in one worker.
+    """
+
+    @F.arrow_udf("ids binary, decoded binary")
+    def both(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = Encoder(ranks)
+        tokens = {rank: token for token, rank in ranks.items()}
+        for column in columns:
+            ids = pa.array([ids for run in _slices(column) for ids in encoder.encode(run)], pa.binary())
+            decoded = pa.array([decode_ids(value.as_py(), tokens) for value in ids], pa.binary())
+            yield pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
+
+    return both(F.coalesce(text, F.lit("")))
+
+
 def token_digests(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """(doc_id, n_tokens, ids_sha256, decoded_sha256) for each row of ``docs``.
 
@@ -191,8 +209,7 @@ def token_digests(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     decoded bytes prove the round trip. Null texts count as empty; repeated
     rows each get a row; other columns are not read.
     """
-    ids = docs.select("doc_id", encode(F.col("text"), ranks).alias("ids"))
-    both = ids.select("doc_id", "ids", decode(F.col("ids"), ranks).alias("decoded"))
+    both = docs.select("doc_id", round_trip(F.col("text"), ranks).alias("both")).select("doc_id", "both.*")
     return both.select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
