@@ -10,8 +10,3 @@ def money_text(amount: Column) -> Column:
     """'$' and the amount with comma thousands separators and two decimals,
     rounded half to even: 1234.5 gives $1,234.50 and -1 gives $-1.00."""
     return F.when(amount.isNotNull(), F.concat(F.lit("$"), F.format_number(amount, 2)))
-
-
-def date_text(day: Column) -> Column:
-    """ISO ``yyyy-MM-dd`` text of a date."""
-    return F.date_format(day, "yyyy-MM-dd")

@@ -185,29 +185,49 @@ def weather_sales(df: DataFrame) -> DataFrame:
     return ranked_revenue(df, "weather_condition")
 
 
-def stack_dimensions(df: DataFrame, dims: list[str], measure: str) -> DataFrame:
-    """Rows ``(dimension, value, measure)``, one per input row and
-    dimension with a non-null value; the value as text."""
+def dimension_moments(df: DataFrame, dims: list[str], measure: str) -> DataFrame:
+    """``(dimension, value, _n, _mean, _m2, _total)`` of ``measure`` per
+    non-null value of each dimension, the value as text; ``_m2`` is the sum
+    of squared deviations from the mean.
+
+    One scan reduces the rows to the combinations of all dimensions. Only
+    those are fanned out to one row per dimension and combined.
+    """
+    x = F.col(measure).cast("double")
+    cells = df.groupBy(*dims).agg(
+        F.count(measure).alias("_n"),
+        F.avg(x).alias("_mean"),
+        (F.var_pop(x) * F.count(measure)).alias("_m2"),
+        F.min(x).alias("_lo"),
+        F.max(x).alias("_hi"),
+        money_sum(measure).alias("_total"),
+    )
     pairs = F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).cast("string").alias("value")) for d in dims])
-    return (
-        df.select(F.explode(pairs).alias("_d"), F.col(measure))
-        .select("_d.dimension", "_d.value", measure)
-        .where(F.col("value").isNotNull())
+    stacked = cells.select(F.explode(pairs).alias("_d"), "*").select(
+        "_d.dimension", "_d.value", "_n", "_mean", "_m2", "_lo", "_hi", "_total"
+    ).where(F.col("value").isNotNull())
+    group = Window.partitionBy("dimension", "value")
+    centre = F.sum(F.col("_n") * F.col("_mean")).over(group) / F.nullif(F.sum("_n").over(group), F.lit(0))
+    squares = F.sum(F.col("_m2") + F.col("_n") * F.pow(F.col("_mean") - F.col("_centre"), 2))
+    constant = F.min("_lo") == F.max("_hi")  # free of rounding, so its spread is exactly zero
+    return stacked.withColumn("_centre", centre).groupBy("dimension", "value").agg(
+        F.sum("_n").alias("_n"),
+        F.when(constant, F.min("_lo")).otherwise(F.max("_centre")).alias("_mean"),
+        F.when(constant, F.lit(0.0)).otherwise(squares).alias("_m2"),
+        money_sum("_total").alias("_total"),
     )
 
 
 def group_stats(df: DataFrame, dims: list[str] | None = None, measure: str = "sales") -> DataFrame:
     """Mean, sample std, count and total of ``measure`` per value of each
     dimension, ranked by mean within the dimension (nulls last, ties by
-    value). One scan: each row is fanned out to its dimensions before the
-    partial aggregation."""
-    stacked = stack_dimensions(df, dims or DIMENSIONS, measure)
-    x = F.col(measure).cast("double")
-    stats = stacked.groupBy("dimension", "value").agg(
-        F.avg(x).alias("mean"),
-        F.stddev_samp(x).alias("std"),
-        F.count(measure).alias("count"),
-        money_sum(measure).alias("total"),
+    value)."""
+    stats = dimension_moments(df, dims or DIMENSIONS, measure).select(
+        "dimension", "value",
+        F.col("_mean").alias("mean"),
+        F.sqrt(F.col("_m2") / F.nullif(F.col("_n") - 1, F.lit(0))).alias("std"),
+        F.col("_n").alias("count"),
+        F.col("_total").alias("total"),
     )
     w = Window.partitionBy("dimension").orderBy(F.desc_nulls_last("mean"), F.asc("value"))
     return stats.withColumn("rank", F.row_number().over(w))

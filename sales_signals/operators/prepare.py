@@ -4,9 +4,8 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from ..functions.dates import parse_business_date
 from . import sentiment
@@ -64,9 +63,9 @@ def enrich(sales: DataFrame, posts: DataFrame, lexicon: DataFrame) -> DataFrame:
     return attach_sentiment(lines, daily)
 
 
-def null_cell_counts(df: DataFrame) -> DataFrame:
-    """One row with one column per input column: its count of null cells,
-    NaN counted as null in floating-point columns."""
+def _null_counters(df: DataFrame) -> list[Column]:
+    """One aggregate per column: its count of null cells, NaN counted as
+    null in floating-point columns."""
     aggs = []
     for field in df.schema.fields:
         c = F.col(f"`{field.name}`")
@@ -74,7 +73,18 @@ def null_cell_counts(df: DataFrame) -> DataFrame:
         if field.dataType.typeName() in ("double", "float"):
             missing = missing | F.isnan(c)
         aggs.append(F.count_if(missing).alias(field.name))
-    return df.agg(*aggs)
+    return aggs
+
+
+def null_cell_counts(df: DataFrame) -> DataFrame:
+    """One row with one column per input column: its count of null cells."""
+    return df.agg(*_null_counters(df))
+
+
+def observe_nulls(df: DataFrame, seen: Observation) -> DataFrame:
+    """``df`` unchanged; the action that runs it leaves the null cells of
+    each column in ``seen``, without a pass of its own."""
+    return df.observe(seen, *_null_counters(df))
 
 
 def validate(df: DataFrame) -> DataFrame:
@@ -115,8 +125,3 @@ def merge_lines(current: DataFrame, updates: DataFrame,
     ``version_col`` winning per key; re-applying rows already merged
     changes nothing."""
     return latest_lines(current.unionByName(updates), keys, version_col)
-
-
-def rank_window(*order):
-    """Unpartitioned window for numbering rows already reduced to groups."""
-    return Window.orderBy(*order)

@@ -84,30 +84,21 @@ def describe(df: DataFrame, names: list[str] | None = None, approx: bool = False
     ``percentile_approx`` and memory stays bounded for any column.
     """
     names = names or _numeric_names(df)
-    stacked = _stacked_numeric(df, names).where(F.col("value").isNotNull())
-    if approx:
-        q = F.percentile_approx("value", [0.25, 0.5, 0.75], accuracy)
-        stats = stacked.groupBy("column_name").agg(
-            F.count("value").alias("count"),
-            F.avg("value").alias("mean"),
-            F.stddev_samp("value").alias("std"),
-            F.min("value").alias("min"),
-            q.alias("_q"),
-            F.max("value").alias("max"),
-        )
-    else:
-        # Moments from the rows (numerically stable merges); quartiles from
-        # the values reduced to (column, value, count) first.
-        moments = stacked.groupBy("column_name").agg(
-            F.count("value").alias("count"),
-            F.avg("value").alias("mean"),
-            F.stddev_samp("value").alias("std"),
-            F.min("value").alias("min"),
-            F.max("value").alias("max"),
-        )
+    figures = []
+    for name in names:
+        x = F.col(f"`{name}`").cast("double")
+        parts = [F.count(x).alias("count"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("std"),
+                 F.min(x).alias("min"), F.max(x).alias("max")]
+        if approx:
+            parts.append(F.percentile_approx(x, [0.25, 0.5, 0.75], accuracy).alias("_q"))
+        figures.append(F.struct(*parts).alias(name))
+    # One row with a struct per column, turned into one row per column.
+    stats = _unpivot(df.agg(*figures), names, "column_name", "_s").select("column_name", "_s.*")
+    if not approx:
+        stacked = _stacked_numeric(df, names).where(F.col("value").isNotNull())
         counted = stacked.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_c"))
         quart = ranking.exact_quantiles(counted, ["column_name"], "value", "_c", [0.25, 0.5, 0.75])
-        stats = moments.join(quart, "column_name")
+        stats = stats.join(quart, "column_name", "left")
     present = df.sparkSession.createDataFrame([(n, i) for i, n in enumerate(names)], "column_name string, _order int")
     out = present.join(stats, "column_name", "left").select(
         "column_name",

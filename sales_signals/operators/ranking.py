@@ -2,7 +2,8 @@
 
 Rows are range-partitioned by (keys, order), so a large group spreads over
 many tasks. Each task numbers its own rows; a small table of per-partition
-totals then gives every partition its offset within each group. Exact
+totals then gives every partition its offset within each group. The
+partitioned rows are written once, so both steps see the same ranges. Exact
 order statistics are found by locating the rows whose running count spans
 the wanted positions, so no task ever holds all values of a group.
 """
@@ -13,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from ..session import checkpointed
+
 
 def _parts(df: DataFrame) -> int:
     return max(1, df.sparkSession.sparkContext.defaultParallelism * 2)
@@ -22,7 +25,8 @@ def running_counts(df: DataFrame, keys: list[str], order: str, weight: str, part
     """Adds ``_before``: the sum of ``weight`` over the rows of the same
     keys that sort before this row by ``order`` (ties need distinct
     ``order`` values, as after a reduction to distinct values)."""
-    ranged = df.repartitionByRange(parts or _parts(df), *keys, order).withColumn("_pid", F.spark_partition_id())
+    ranged = df.repartitionByRange(parts or _parts(df), *keys, order)
+    ranged = checkpointed(ranged.withColumn("_pid", F.spark_partition_id()))
     earlier = Window.partitionBy("_pid", *keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("_local", F.coalesce(F.sum(weight).over(earlier), F.lit(0)))
     totals = ranged.groupBy("_pid", *keys).agg(F.sum(weight).alias("_t"))

@@ -19,7 +19,7 @@ from ..functions.stats import (
     pearson_p_value,
     strength_label,
 )
-from .metrics import DIMENSIONS, stack_dimensions
+from .metrics import DIMENSIONS, dimension_moments
 
 MEASURES = ("quantity", "revenue")
 
@@ -131,9 +131,8 @@ def anova(df: DataFrame, by: str = "restaurant_type", measure: str = "quantity_s
 
 def anova_by_dimension(df: DataFrame, dims: list[str] | None = None, measure: str = "sales") -> DataFrame:
     """The ANOVA of ``measure`` for each dimension, in one scan."""
-    stacked = stack_dimensions(df.where(F.col(measure).isNotNull()), dims or DIMENSIONS, measure)
-    rows = stacked.select("dimension", "value", F.col(measure).cast("double").alias("_y"))
-    return _anova_from_groups(_group_moments(rows, ["dimension"], "value", "_y"), ["dimension"])
+    groups = dimension_moments(df.where(F.col(measure).isNotNull()), dims or DIMENSIONS, measure)
+    return _anova_from_groups(groups, ["dimension"])
 
 
 def correlation_summary(daily: DataFrame, x: str = "sentiment") -> DataFrame:

@@ -11,8 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.calendar import WEEKDAYS
 from ..functions.display import money_text
 from ..operators import filters, forecast, metrics, quality, seasonality, stats
+from ..session import job_folder
+from ..sources import sinks
 from .common import enriched
 
 # The dashboard's default choices.
@@ -210,9 +213,9 @@ def dashboard_session(spark: SparkSession, tables_dir: str, start=DEFAULT_START,
     """Every dashboard panel for one set of choices, as one long table
     ``(panel, item, metric, value)``.
 
-    The filtered view is built once and persisted, since every panel
-    reads it; the revenue forecast ignores the filters as the dashboard's
-    forecast does.
+    The filtered view is kept in memory while the panels, which all read it,
+    are written; the written table is returned. The revenue forecast ignores
+    the filters as the dashboard's forecast does.
     """
     view = filtered_view(spark, tables_dir, start, end, **choices).persist()
     panels = []
@@ -229,9 +232,20 @@ def dashboard_session(spark: SparkSession, tables_dir: str, start=DEFAULT_START,
         ["row_count", "total_sales", "total_quantity", "avg_sentiment", "unique_items"])
     add("top_items", metrics.top_items(view), "menu_item_name", ["rank", "quantity"])
     add("type_totals", metrics.type_totals(view), "restaurant_type", ["rank", "sales", "quantity"])
+    gap = metrics.type_revenue_gap(metrics.type_totals(view))
+    add("type_revenue_gap", gap.withColumn("item", F.concat_ws(" over ", "best_type", "worst_type")), "item",
+        ["best_sales", "worst_sales", "gap"])
     add("meal_share", metrics.meal_share(view), "meal_type", ["rank", "sales", "share"])
     add("promotion_impact", metrics.promotion_impact(view), "promotion", ["sales", "quantity"])
     add("weekday_sales", seasonality.weekday_sales(view), "day_name", ["day_of_week", "sales"])
+    extremes = seasonality.weekday_extremes(seasonality.weekday_sales(view))
+    add("weekday_extremes", extremes.withColumn("item", F.concat_ws(" over ", "best_day", "worst_day")), "item",
+        ["variation_pct"])
+    add("weekday_type_matrix", seasonality.weekday_type_matrix(view), "restaurant_type",
+        [day.lower() for day in WEEKDAYS])
+    best_cell = seasonality.best_weekday_type(view)
+    add("best_weekday_type", best_cell.withColumn("item", F.concat_ws(" on ", "restaurant_type", "day_name")), "item",
+        ["sales"])
     add("monthly_sales", seasonality.monthly_sales(view), "month", ["sales"])
     add("weather_sales", metrics.weather_sales(view), "weather_condition", ["rank", "sales"])
     add("group_stats", metrics.group_stats(view).withColumn("item", F.concat_ws("=", "dimension", "value")), "item",
@@ -239,8 +253,16 @@ def dashboard_session(spark: SparkSession, tables_dir: str, start=DEFAULT_START,
     add("anova", stats.anova_by_dimension(view), "dimension", ["groups", "n", "f", "p_value"])
     add("correlation", stats.correlation_summary(metrics.daily_panel(view)), None, ["n", "r_revenue", "r_quantity"])
     add("sentiment_by_type", metrics.sentiment_by_type(view), "restaurant_type", ["rank", "sentiment", "sales"])
+    add("summary", quality.describe(seasonality.add_calendar(view), SUMMARY_COLUMNS), "column_name",
+        ["count", "mean", "std", "min", "q1", "median", "q3", "max"])
     add("revenue_forecast", revenue_forecast(spark, tables_dir), "date", ["step", "forecast"])
     out = panels[0]
     for p in panels[1:]:
         out = out.unionByName(p)
-    return out
+    picks = [f"{name}={value}" for name, value in sorted({**DEFAULT_CHOICES, **choices}.items())]
+    path = job_folder(spark, "dashboard_session", tables_dir, str(start), str(end), *picks) + "/table"
+    try:
+        sinks.write_table(out, path)
+    finally:
+        view.unpersist()
+    return spark.read.parquet(path)

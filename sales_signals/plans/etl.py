@@ -11,13 +11,13 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import prepare, sentiment
 from ..session import job_folder
 from ..sources import sinks, tables
-from .common import enriched
+from .common import enriched, exists
 
 log = logging.getLogger(__name__)
 
@@ -32,13 +32,13 @@ def run_etl(spark: SparkSession, sales_path: str, posts_path: str, lexicon_path:
     sales = tables.read_pos_lines(spark, sales_path, fmt)
     posts = tables.read_social_posts(spark, posts_path, fmt)
     lexicon = tables.read_lexicon(spark, lexicon_path)
-    out = prepare.enrich(sales, posts, lexicon)
+    nulls = Observation("null_cells")
+    out = prepare.observe_nulls(prepare.enrich(sales, posts, lexicon), nulls)
     # Row groups of 16 MB let later scans split even a single output file.
     options = {"parquet.block.size": str(16 * 1024 * 1024)} if out_fmt == "parquet" else None
     sinks.write_table(out, out_path, out_fmt, options=options)
-    written = read_enriched(spark, out_path, out_fmt)
-    prepare.warn_on_nulls(prepare.validate(written).first()["null_cells"])
-    return written
+    prepare.warn_on_nulls(sum(nulls.get.values()))
+    return read_enriched(spark, out_path, out_fmt)
 
 
 def read_enriched(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
@@ -73,9 +73,24 @@ def dedupe_pos_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the sale lines into the curated lines table (latest correction
     wins per ticket line) and return the curated table."""
     lines = tables.read_pos_lines(spark, tables.table_path(tables_dir, "pos_lines"))
-    out = job_folder(spark, "curated_lines", tables_dir) + "/table"
-    sinks.write_table(prepare.latest_lines(lines), out)
-    return spark.read.parquet(out)
+    return merge_curated(lines, job_folder(spark, "curated_lines", tables_dir) + "/table")
+
+
+def merge_curated(lines: DataFrame, path: str) -> DataFrame:
+    """Merge ``lines`` into the curated table at ``path`` and return its
+    current state.
+
+    Only lines and corrections that the table lacks are added to it, and the
+    latest of each ticket line is picked on reading, so a merge never rewrites
+    what earlier exports brought. Merging the same lines again adds nothing.
+    """
+    spark = lines.sparkSession
+    reader = spark.read.option("mergeSchema", True)
+    new = prepare.latest_lines(lines)
+    if exists(spark, path):
+        new = new.join(reader.parquet(path), ["ticket_id", "line_no", "loaded_at"], "left_anti").select(*lines.columns)
+    new.write.mode("append").parquet(path)
+    return prepare.latest_lines(reader.parquet(path))
 
 
 def null_cell_check(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_KEY = "sales_signals.output.dir"
 
@@ -35,3 +35,12 @@ def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:
     """
     digest = hashlib.sha1("\x00".join(inputs).encode("utf-8")).hexdigest()[:12]
     return f"{storage_root(spark)}/sales_signals/{job}-{digest}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written once to shared storage, so that every later read sees
+    the same rows in the same partitions."""
+    context = df.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(f"{storage_root(df.sparkSession)}/checkpoints")
+    return df.checkpoint()

@@ -134,11 +134,6 @@ def read_lexicon(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFr
     return read_table(spark, path, LEXICON, fmt)
 
 
-def ingest(spark: SparkSession, sales_path: str, posts_path: str, fmt: str = "parquet") -> tuple[DataFrame, DataFrame]:
-    """The two raw inputs of the ETL: sale lines and social posts."""
-    return read_pos_lines(spark, sales_path, fmt), read_social_posts(spark, posts_path, fmt)
-
-
 def read_folder(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Sale lines, posts and lexicon from a folder of Parquet tables."""
     return (

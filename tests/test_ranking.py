@@ -29,3 +29,14 @@ def test_positions_number_each_key_from_one(spark):
     assert pos[("y", "a")] == 1 and pos[("y", "b")] == 2
     xs = sorted(str(i) for i in range(500))
     assert all(pos[("x", v)] == i + 1 for i, v in enumerate(xs))
+
+
+@pytest.mark.parametrize("reuse", ["true", "false"])
+def test_quantiles_of_many_values_do_not_depend_on_exchange_reuse(spark, reuse):
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
+    try:
+        values = spark.range(1_500_001).select(F.lit("a").alias("g"), F.col("id").cast("double").alias("v"), F.lit(1).alias("c"))
+        (row,) = ranking.exact_quantiles(values, ["g"], "v", "c", [0.25, 0.5, 0.75]).collect()
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    assert row["_q"] == [375_000.0, 750_000.0, 1_125_000.0]
