@@ -1,20 +1,10 @@
-"""ARIMA(p, 1, q) fitting and forecasting of one series, with NumPy.
+"""ARIMA(p, 1, q) without constant, fitted to one series.
 
-This module is the per-group step of the grouped forecasting job: Spark
-builds the daily series and hands each one to ``fit_forecast`` through
-``applyInPandas``, so many series are fitted in parallel. It imports only
-NumPy and pandas so it can be shipped to the workers by value.
+This is the per-series step of the grouped forecasting job. It imports only
+NumPy and pandas, so it can be shipped to the workers by value.
 
 Model: ``(1 - a1 B - ... - ap B^p)(1 - B) y_t = (1 + m1 B + ... + mq B^q) e_t``
-with independent normal shocks of variance ``sigma2``, no constant, AR part
-stationary and MA part invertible.
-
-Estimation: Hannan-Rissanen starting values, then BFGS on the conditional
-sum of squares, then BFGS on the exact Gaussian likelihood. Stationarity
-and invertibility are enforced by optimising over partial
-autocorrelations (Jones, 1980). The exact likelihood comes from a Kalman
-filter started at the stationary covariance; once the filter has converged
-the innovations follow the ARMA recursion, computed as one convolution.
+with independent normal shocks, AR part stationary and MA part invertible.
 """
 
 from __future__ import annotations
@@ -25,510 +15,180 @@ import numpy as np
 import pandas as pd
 
 MIN_OBS = 30
+#: The search has settled when a step promises less log-likelihood than this.
+LEAST_GAIN = 1e-6
+#: A search that takes more steps than this has failed.
+MAX_STEPS = 1000
+#: First MA coefficients that a search may start from.
+MA_STARTS = (-0.9, -0.5, 0.0, 0.5)
 
 
-# --- parameter transforms -------------------------------------------------
-
-def _pacf_to_poly(r: np.ndarray) -> np.ndarray:
-    """Coefficients phi of a stationary 1 - phi1 z - ... from partial
-    autocorrelations in (-1, 1) (Durbin-Levinson)."""
-    phi = np.zeros(0)
-    for k, rk in enumerate(r):
-        phi = np.concatenate([phi - rk * phi[::-1], [rk]]) if k else np.array([rk])
-    return phi
-
-
-def _poly_to_pacf(phi: np.ndarray) -> np.ndarray | None:
-    """Inverse of ``_pacf_to_poly``; None when phi is not stationary."""
-    phi = np.array(phi, dtype=float)
-    r = np.zeros(len(phi))
-    for k in range(len(phi) - 1, -1, -1):
-        rk = phi[k]
-        if not abs(rk) < 1:
-            return None
-        r[k] = rk
-        phi = (phi[:k] + rk * phi[:k][::-1]) / (1 - rk * rk)
-    return r
-
-
-def _to_unconstrained(r: np.ndarray) -> np.ndarray:
-    r = np.clip(r, -0.999, 0.999)
-    return r / np.sqrt(1 - r * r)
-
-
-def _to_constrained(u: np.ndarray) -> np.ndarray:
-    return u / np.sqrt(1 + u * u)
-
-
-def _unpack(u: np.ndarray, p: int, q: int) -> tuple[np.ndarray, np.ndarray]:
-    ar = _pacf_to_poly(_to_constrained(u[:p])) if p else np.zeros(0)
-    ma = -_pacf_to_poly(_to_constrained(u[p:p + q])) if q else np.zeros(0)
-    return ar, ma
-
-
-def _pack(ar: np.ndarray, ma: np.ndarray) -> np.ndarray | None:
-    parts = []
-    if len(ar):
-        r = _poly_to_pacf(ar)
-        if r is None:
-            return None
-        parts.append(_to_unconstrained(r))
-    if len(ma):
-        r = _poly_to_pacf(-np.asarray(ma))
-        if r is None:
-            return None
-        parts.append(_to_unconstrained(r))
-    return np.concatenate(parts) if parts else np.zeros(0)
-
-
-# --- filters ----------------------------------------------------------------
-
-def _impulse(ma: np.ndarray, n: int) -> np.ndarray:
-    """First n coefficients of 1 / (1 + m1 z + ... + mq z^q), by Newton
-    iteration on power series: g <- g (2 - theta g), doubling the length."""
-    if n == 0:
-        return np.zeros(0)
-    theta = np.concatenate([[1.0], np.asarray(ma, dtype=float)])
-    g = np.array([1.0])
-    k = 1
-    while k < n:
-        k = min(2 * k, n)
-        tg = np.convolve(theta[:k], g)[:k]
-        corr = -tg
-        corr[0] += 2.0
-        g = np.convolve(g, corr)[:k]
-    return g[:n]
-
-
-def _ar_filter(x: np.ndarray, ar: np.ndarray, start: int) -> np.ndarray:
-    """w_t = x_t - sum a_i x_{t-i} for t >= start (needs start >= p)."""
-    w = x[start:].copy()
-    for i, a in enumerate(ar, 1):
-        w -= a * x[start - i:len(x) - i]
-    return w
-
-
-def _css_residuals(x: np.ndarray, ar: np.ndarray, ma: np.ndarray) -> np.ndarray:
-    """Conditional residuals, given the first p values and zero past shocks."""
-    p = len(ar)
-    w = _ar_filter(x, ar, p)
-    if not len(ma):
-        return w
-    return np.convolve(w, _impulse(ma, len(w)))[:len(w)]
-
-
-def _state_space(ar: np.ndarray, ma: np.ndarray):
-    p, q = len(ar), len(ma)
-    r = max(p, q + 1)
-    T = np.zeros((r, r))
-    T[:p, 0] = ar
-    T[:r - 1, 1:] = np.eye(r - 1)
-    R = np.zeros(r)
-    R[0] = 1.0
-    R[1:q + 1] = ma
-    return T, R
-
-
-def _stationary_cov(T: np.ndarray, R: np.ndarray) -> np.ndarray:
-    r = len(R)
-    Q = np.outer(R, R)
-    vec = np.linalg.solve(np.eye(r * r) - np.kron(T, T), Q.reshape(-1))
-    P = vec.reshape(r, r)
-    return (P + P.T) / 2
-
-
-def innovations(x: np.ndarray, ar: np.ndarray, ma: np.ndarray):
-    """Exact one-step innovations ``v`` and their variances ``f`` (in
-    units of sigma2), and the predicted state after the last point."""
-    n = len(x)
-    T, R = _state_space(ar, ma)
-    Q = np.outer(R, R)
-    P = _stationary_cov(T, R)
-    a = np.zeros(len(R))
-    v = np.empty(n)
-    f = np.empty(n)
-    t = 0
-    converged = False
-    while t < n:
-        ft = P[0, 0]
-        vt = x[t] - a[0]
-        v[t], f[t] = vt, ft
-        K = T @ P[:, 0] / ft
-        a = T @ a + K * vt
-        P = T @ P @ T.T + Q - np.outer(K, K) * ft
-        t += 1
-        if abs(ft - 1.0) < 1e-10 and np.max(np.abs(P - Q)) < 1e-10:
-            converged = True
-            break
-    if converged and t < n:
-        # Steady state: v_t = x_t - sum a_i x_{t-i} - sum m_j v_{t-j}.
-        q = len(ma)
-        w = _ar_filter(x, ar, t) if t >= len(ar) else None
-        if w is None:
-            return _innovations_full(x, ar, ma)
-        for j in range(q):
-            for k in range(j, q):
-                if j < len(w):
-                    w[j] -= ma[k] * v[t - 1 - (k - j)]
-        v[t:] = np.convolve(w, _impulse(ma, len(w)))[:len(w)] if q else w
-        f[t:] = 1.0
-        a = None
-    return v, f, a
-
-
-def _innovations_full(x, ar, ma):
-    T, R = _state_space(ar, ma)
-    Q = np.outer(R, R)
-    P = _stationary_cov(T, R)
-    a = np.zeros(len(R))
-    v = np.empty(len(x))
-    f = np.empty(len(x))
-    for t in range(len(x)):
-        ft = P[0, 0]
-        vt = x[t] - a[0]
-        v[t], f[t] = vt, ft
-        K = T @ P[:, 0] / ft
-        a = T @ a + K * vt
-        P = T @ P @ T.T + Q - np.outer(K, K) * ft
-    return v, f, a
-
-
-def exact_loglik(x: np.ndarray, ar: np.ndarray, ma: np.ndarray, sigma2: float | None = None):
-    """Exact Gaussian log-likelihood of the ARMA series ``x``.
-
-    With ``sigma2`` None, sigma2 is concentrated out at its maximum
-    likelihood value. Returns ``(loglik, sigma2)``.
+def _inverse_series(ma: np.ndarray, n: int) -> np.ndarray:
+    """First ``n`` coefficients of 1 / (1 + m1 z + ... + mq z^q).
+
+    What the coefficients found so far leave over gives as many again.
     """
-    v, f, _ = innovations(x, ar, ma)
-    n = len(x)
-    if np.any(f <= 0) or not np.all(np.isfinite(v)):
-        return -np.inf, np.nan
-    ssq = float(np.sum(v * v / f))
-    if sigma2 is None:
-        sigma2 = ssq / n
-    if not sigma2 > 0:
-        return -np.inf, np.nan
-    ll = -0.5 * (n * math.log(2 * math.pi * sigma2) + float(np.sum(np.log(f))) + ssq / sigma2)
-    return ll, sigma2
-
-
-def _batched_state_space(ars: np.ndarray, mas: np.ndarray):
-    b, p = ars.shape
-    q = mas.shape[1]
-    r = max(p, q + 1)
-    T = np.zeros((b, r, r))
-    T[:, :p, 0] = ars
-    T[:, np.arange(r - 1), np.arange(1, r)] = 1.0
-    R = np.zeros((b, r))
-    R[:, 0] = 1.0
-    R[:, 1:q + 1] = mas
-    return T, R
-
-
-def exact_loglik_batch(x: np.ndarray, ars: np.ndarray, mas: np.ndarray, switch_after: int | None = None) -> np.ndarray:
-    """Concentrated exact log-likelihoods of ``x`` for a batch of
-    parameter vectors at once (rows of ``ars`` and ``mas``).
-
-    One pass of the Kalman filter serves the whole batch, which is how a
-    gradient stencil or a set of line-search steps is evaluated. With
-    ``switch_after`` the filter hands over to the steady-state recursion
-    after that many steps even if it has not converged: a close and much
-    cheaper surrogate used while searching, never for reported values."""
-    b, p = ars.shape
-    q = mas.shape[1]
-    n = len(x)
-    T, R = _batched_state_space(ars, mas)
-    r = R.shape[1]
-    Q = R[:, :, None] * R[:, None, :]
-    kron = np.einsum("bij,bkl->bikjl", T, T).reshape(b, r * r, r * r)
+    polynomial, found = np.concatenate([[1.0], ma, [0.0]]), np.ones(1)
+    while len(found) < n:
+        left = np.convolve(polynomial, found)[len(found) :]
+        found = np.concatenate([found, -np.convolve(left, found)[: len(found)]])
+    return found[:n]
+
+
+def shocks(x: np.ndarray, ar: np.ndarray, ma: np.ndarray) -> tuple[np.ndarray, float, float]:
+    """(expected shocks, their weighted sum of squares, log-determinant) of
+    the ARMA series ``x``, which is longer than the order.
+
+    What came before the series adds an unknown start to its first values.
+    The start is normal with a known covariance, so it is integrated out
+    exactly by a regression with one column for each of its values.
+    """
+    n, size = len(x), max(len(ar), len(ma) + 1)
+    moves = np.eye(size, k=1)
+    moves[: len(ar), 0] = ar
+    shock = moves[:, 0] + moves[:, 1 : len(ma) + 1] @ ma
+    spread = np.linalg.solve(np.eye(size * size) - np.kron(moves, moves), np.outer(shock, shock).ravel())
+    spread = spread.reshape(size, size)
+    response = _inverse_series(ma, n)
+    without_start = np.convolve(np.convolve(x, np.concatenate([[1.0], -ar]))[:n], response)[:n]
+    effects = np.zeros((size, n))
+    for i in range(min(size, n)):
+        effects[i, i:] = response[: n - i]
+    weights = np.eye(size) + spread @ (effects @ effects.T)
+    start = np.linalg.solve(weights, spread @ (effects @ without_start))
+    expected = without_start - start @ effects
+    return expected, float(without_start @ expected), float(np.linalg.slogdet(weights)[1])
+
+
+def exact_loglik(x: np.ndarray, ar: np.ndarray, ma: np.ndarray, sigma2: float | None = None) -> tuple[float, float]:
+    """Exact Gaussian log-likelihood of the ARMA series ``x`` and sigma2,
+    which takes its most likely value if it is not given."""
     try:
-        P = np.linalg.solve(np.eye(r * r)[None] - kron, Q.reshape(b, r * r, 1)).reshape(b, r, r)
+        _, squares, spread = shocks(x, ar, ma)
     except np.linalg.LinAlgError:
-        return np.full(b, -np.inf)
-    P = (P + np.transpose(P, (0, 2, 1))) / 2
-    TT = np.transpose(T, (0, 2, 1))
-    a = np.zeros((b, r))
-    vs = np.zeros((n, b))
-    ssq = np.zeros(b)
-    logf = np.zeros(b)
-    t = 0
-    while t < n:
-        f = P[:, 0, 0]
-        if np.any(~(f > 0)):
-            return np.full(b, -np.inf)
-        v = x[t] - a[:, 0]
-        vs[t] = v
-        ssq += v * v / f
-        logf += np.log(f)
-        K = np.einsum("bij,bj->bi", T, P[:, :, 0]) / f[:, None]
-        a = np.einsum("bij,bj->bi", T, a) + K * v[:, None]
-        P = T @ P @ TT + Q - K[:, :, None] * K[:, None, :] * f[:, None, None]
-        t += 1
-        if t >= p and (t == switch_after or (t % 8 == 0 and np.max(np.abs(f - 1.0)) < 1e-10
-                                            and np.max(np.abs(P - Q)) < 1e-10)):
-            break
-    if t < n:
-        # Every member reached the steady state: the remaining innovations
-        # follow v_t = x_t - sum a_i x_{t-i} - sum m_j v_{t-j}.
-        for i in range(b):
-            w = _ar_filter(x, ars[i], t)
-            for j in range(min(q, len(w))):
-                for k in range(j, q):
-                    w[j] -= mas[i][k] * vs[t - 1 - (k - j), i]
-            vi = np.convolve(w, _impulse(mas[i], len(w)))[:len(w)] if q else w
-            ssq[i] += float(vi @ vi)
-    sigma2 = ssq / n
-    with np.errstate(divide="ignore", invalid="ignore"):
-        ll = -0.5 * (n * np.log(2 * np.pi * sigma2) + logf + n)
-    ll[~np.isfinite(ll)] = -np.inf
-    return ll
-
-
-# --- optimisation -----------------------------------------------------------
-
-def _bfgs(fun, u0: np.ndarray, max_iter: int, tol: float = 1e-8, step: float = 1e-6):
-    """Minimise ``fun`` with BFGS, forward-difference gradients and a
-    backtracking line search. Returns the best point found."""
-    k = len(u0)
-    u = np.array(u0, dtype=float)
-    fu = fun(u)
-    if k == 0 or not np.isfinite(fu):
-        return u, fu
-
-    def grad(z, fz):
-        g = np.empty(k)
-        for i in range(k):
-            h = step * max(1.0, abs(z[i]))
-            zi = z.copy()
-            zi[i] += h
-            g[i] = (fun(zi) - fz) / h
-        return g
-
-    H = np.eye(k)
-    g = grad(u, fu)
-    for _ in range(max_iter):
-        if not np.all(np.isfinite(g)):
-            break
-        d = -H @ g
-        if g @ d >= 0:
-            H = np.eye(k)
-            d = -g
-        t = 1.0
-        improved = False
-        for _ in range(30):
-            un = u + t * d
-            fn = fun(un)
-            if np.isfinite(fn) and fn <= fu + 1e-4 * t * (g @ d):
-                improved = True
-                break
-            t *= 0.5
-        if not improved:
-            break
-        gn = grad(un, fn)
-        s, y = un - u, gn - g
-        change = fu - fn
-        u, fu, g = un, fn, gn
-        sy = s @ y
-        if sy > 1e-12:
-            rho = 1.0 / sy
-            I = np.eye(k)
-            H = (I - rho * np.outer(s, y)) @ H @ (I - rho * np.outer(y, s)) + rho * np.outer(s, s)
-        if abs(change) < tol * max(1.0, abs(fu)) or np.max(np.abs(g)) < 1e-7:
-            break
-    return u, fu
-
-
-def _bfgs_batched(fun_batch, u0: np.ndarray, max_iter: int, tol: float = 1e-8, step: float = 1e-6):
-    """BFGS where ``fun_batch`` maps a stack of points to their values; each
-    gradient (forward differences) and each line search (halving steps
-    1 .. 2^-11) is one batched call."""
-    k = len(u0)
-    u = np.array(u0, dtype=float)
-    fu = float(fun_batch(u[None])[0])
-    if k == 0 or not np.isfinite(fu):
-        return u, fu
-    steps = 0.5 ** np.arange(12)
-
-    def grad(z, fz):
-        h = step * np.maximum(1.0, np.abs(z))
-        pts = z[None] + np.diag(h)
-        return (fun_batch(pts) - fz) / h
-
-    H = np.eye(k)
-    g = grad(u, fu)
-    for _ in range(max_iter):
-        if not np.all(np.isfinite(g)):
-            break
-        d = -H @ g
-        if g @ d >= 0:
-            H = np.eye(k)
-            d = -g
-        vals = fun_batch(u[None] + steps[:, None] * d[None])
-        ok = np.isfinite(vals) & (vals <= fu + 1e-4 * steps * (g @ d))
-        if not np.any(ok):
-            break
-        i = int(np.argmax(ok))
-        un, fn = u + steps[i] * d, float(vals[i])
-        gn = grad(un, fn)
-        s_, y_ = un - u, gn - g
-        change = fu - fn
-        u, fu, g = un, fn, gn
-        sy = s_ @ y_
-        if sy > 1e-12:
-            rho = 1.0 / sy
-            I = np.eye(k)
-            H = (I - rho * np.outer(s_, y_)) @ H @ (I - rho * np.outer(y_, s_)) + rho * np.outer(s_, s_)
-        if abs(change) < tol * max(1.0, abs(fu)) or np.max(np.abs(g)) < 1e-7:
-            break
-    return u, fu
-
-
-def _hannan_rissanen(x: np.ndarray, p: int, q: int):
+        return -math.inf, math.nan
     n = len(x)
-    k = int(min(max(p + q + 2, round(10 * math.log10(max(n, 10)))), n // 4))
-    if k <= p or n - k < 3 * (p + q + 1):
-        return np.zeros(p), np.zeros(q)
-    lags = np.column_stack([x[k - i:n - i] for i in range(1, k + 1)])
-    coef, *_ = np.linalg.lstsq(lags, x[k:], rcond=None)
-    resid = np.zeros(n)
-    resid[k:] = x[k:] - lags @ coef
-    start = k + q
-    cols = [x[start - i:n - i] for i in range(1, p + 1)] + [resid[start - j:n - j] for j in range(1, q + 1)]
-    X = np.column_stack(cols)
-    beta, *_ = np.linalg.lstsq(X, x[start:], rcond=None)
-    return beta[:p], beta[p:]
-
-
-def _start_point(x: np.ndarray, p: int, q: int) -> np.ndarray:
-    ar, ma = _hannan_rissanen(x, p, q)
-    for shrink in (1.0, 0.9, 0.7, 0.5, 0.25):
-        u = _pack(ar * shrink, ma * shrink)
-        if u is not None and np.all(np.isfinite(u)):
-            return u
-    return np.zeros(p + q)
-
-
-def fit(y: np.ndarray, p: int = 5, q: int = 2, max_iter: int = 50, exact_iter: int = 15, switch_after: int = 120):
-    """Fit ARIMA(p, 1, q) without constant to the levels ``y``.
-
-    Returns a dict with status and, for status 'ok', ``ar``, ``ma``,
-    ``sigma2``, ``loglik`` (exact, of the differenced series), ``aic``,
-    ``bic`` and the filter output needed to forecast.
+    sigma2 = squares / n if sigma2 is None else sigma2
+    if not (0 < sigma2 < math.inf and math.isfinite(spread)):
+        return -math.inf, math.nan
+    return -0.5 * (n * math.log(2 * math.pi * sigma2) + spread + squares / sigma2), sigma2
+
+
+def _from_partial(partial: np.ndarray) -> np.ndarray:
+    """AR coefficients with the given partial autocorrelations."""
+    found = np.zeros(0)
+    for value in partial:
+        found = np.append(found - value * found[::-1], value)
+    return found
+
+
+def _coefficients(free: np.ndarray, p: int) -> tuple[np.ndarray, np.ndarray]:
+    """Stationary AR and invertible MA coefficients from any real numbers."""
+    partial = free / np.sqrt(1 + free * free)
+    return _from_partial(partial[:p]), -_from_partial(partial[p:])
+
+
+def _start(x: np.ndarray, p: int, q: int, first_ma: float) -> np.ndarray:
+    """Free numbers for a first MA coefficient and, by Burg's method, the
+    partial autocorrelations of what it leaves."""
+    ahead = behind = np.convolve(x, _inverse_series(np.array([first_ma]), len(x)))[: len(x)]
+    partial = []
+    for _ in range(p):
+        ahead, behind = ahead[1:], behind[:-1]
+        partial.append(2 * (ahead @ behind) / (ahead @ ahead + behind @ behind or 1.0))
+        ahead, behind = ahead - partial[-1] * behind, behind - partial[-1] * ahead
+    partial = np.clip([*partial, *[-first_ma, *[0.0] * q][:q]], -0.99, 0.99)
+    return partial / np.sqrt(1 - partial * partial)
+
+
+def _minimise(cost, at: np.ndarray) -> np.ndarray | None:
+    """Where ``cost`` is least near ``at``, by BFGS; None if it never settles."""
+
+    def slope_at(point: np.ndarray) -> np.ndarray:
+        moves = np.diag(1e-5 * np.maximum(1, np.abs(point)))
+        return np.array([(cost(point + m) - cost(point - m)) / (2 * m.sum()) for m in moves])
+
+    unit = np.eye(len(at))
+    curve, value, slope = unit, cost(at), slope_at(at)
+    for _ in range(MAX_STEPS):
+        step = -curve @ slope
+        gain = -slope @ step
+        if 0 <= gain < 2 * LEAST_GAIN:
+            return at
+        length = 1.0
+        while gain > 0 and length > 1e-9 and not cost(at + length * step) <= value - 1e-4 * length * gain:
+            length /= 2
+        if not gain > 0 or length <= 1e-9:
+            if curve is unit:
+                # Not even the steepest way leads down.
+                return at if np.all(np.isfinite(slope)) else None
+            curve = unit
+            continue
+        moved = length * step
+        at, before = at + moved, slope
+        value, slope = cost(at), slope_at(at)
+        turned = slope - before
+        if (along := moved @ turned) > 1e-12:
+            keep = unit - np.outer(moved, turned) / along
+            curve = keep @ curve @ keep.T + np.outer(moved, moved) / along
+    return None
+
+
+def fit(y: np.ndarray, p: int = 5, q: int = 2) -> dict:
+    """Fit ARIMA(p, 1, q) to the levels ``y`` by exact maximum likelihood.
+
+    ``status`` is 'too_short' below ``MIN_OBS`` values, 'constant' if all are
+    equal, 'failed' if a value is missing or the search does not settle, and
+    else 'ok', with ``ar``, ``ma``, ``sigma2``, ``loglik``, ``aic``, ``bic``.
     """
     y = np.asarray(y, dtype=float)
-    n_obs = len(y)
-    if n_obs < MIN_OBS:
+    if len(y) < MIN_OBS:
         return {"status": "too_short"}
     if np.all(y == y[0]):
         return {"status": "constant"}
     if not np.all(np.isfinite(y)):
         return {"status": "failed"}
     x = np.diff(y)
-    scale = float(np.std(x)) or 1.0
-    xs = x / scale
-    n = len(xs)
-
-    def css(u):
-        ar, ma = _unpack(u, p, q)
-        e = _css_residuals(xs, ar, ma)
-        s = float(e @ e)
-        return 0.5 * len(e) * math.log(s / len(e)) if s > 0 and np.isfinite(s) else np.inf
-
-    def neg_exact(points):
-        pairs = [_unpack(z, p, q) for z in points]
-        ars = np.array([pr[0] for pr in pairs]).reshape(len(points), p)
-        mas = np.array([pr[1] for pr in pairs]).reshape(len(points), q)
-        return -exact_loglik_batch(xs, ars, mas, switch_after)
-
-    u, _ = _bfgs(css, _start_point(xs, p, q), max_iter)
-    u, fu = _bfgs_batched(neg_exact, u, exact_iter)
-    ar, ma = _unpack(u, p, q)
-    ll_s, sigma2_s = exact_loglik(xs, ar, ma)
-    ll_zero, sigma2_zero = exact_loglik(xs, np.zeros(p), np.zeros(q))
-    if not np.isfinite(ll_s) or ll_zero > ll_s:
-        ar, ma, ll_s, sigma2_s = np.zeros(p), np.zeros(q), ll_zero, sigma2_zero
-    if not np.isfinite(ll_s):
+    n, scale = len(x), math.sqrt(np.mean(x * x))
+    x = x / scale
+
+    def cost(free: np.ndarray) -> float:
+        return -exact_loglik(x, *_coefficients(free, p))[0]
+
+    starts = [_start(x, p, q, first) for first in (MA_STARTS if q else (0.0,))]
+    best = _minimise(cost, min([*starts, np.zeros(p + q)], key=cost))
+    if best is None:
         return {"status": "failed"}
-    loglik = ll_s - n * math.log(scale)
+    ar, ma = _coefficients(best, p)
+    loglik, sigma2 = exact_loglik(x, ar, ma)
+    loglik -= n * math.log(scale)
     k = p + q + 1
-    return {
-        "status": "ok",
-        "ar": ar,
-        "ma": ma,
-        "sigma2": sigma2_s * scale * scale,
-        "loglik": loglik,
-        "aic": -2 * loglik + 2 * k,
-        "bic": -2 * loglik + k * math.log(n),
-        "n_obs": n_obs,
-    }
+    criteria = {"aic": 2 * k - 2 * loglik, "bic": k * math.log(n) - 2 * loglik}
+    return {"status": "ok", "ar": ar, "ma": ma, "sigma2": sigma2 * scale * scale, "loglik": loglik, **criteria}
 
 
 def forecast(y: np.ndarray, ar: np.ndarray, ma: np.ndarray, horizon: int) -> np.ndarray:
     """Conditional mean of the next ``horizon`` levels given all of ``y``."""
-    y = np.asarray(y, dtype=float)
-    x = np.diff(y)
-    v, f, state = innovations(x, ar, ma)
-    p, q = len(ar), len(ma)
-    if state is not None:
-        T, _ = _state_space(ar, ma)
-        xs = np.empty(horizon)
-        a = state
-        for h in range(horizon):
-            xs[h] = a[0]
-            a = T @ a
-    else:
-        hist_x = list(x)
-        hist_v = list(v)
-        xs = np.empty(horizon)
-        for h in range(horizon):
-            val = sum(ar[i] * hist_x[-1 - i] for i in range(p))
-            val += sum(ma[j] * hist_v[-1 - j] for j in range(q))
-            xs[h] = val
-            hist_x.append(val)
-            hist_v.append(0.0)
-    return y[-1] + np.cumsum(xs)
+    x = np.diff(np.asarray(y, dtype=float))
+    past, errors = list(x), list(shocks(x, ar, ma)[0])
+    for _ in range(horizon):
+        past.append(sum(a * v for a, v in zip(ar, past[::-1])) + sum(m * e for m, e in zip(ma, errors[::-1])))
+        errors.append(0.0)
+    return y[-1] + np.cumsum(past[len(x) :])
 
 
 def fit_frame(pdf: pd.DataFrame, key_names: list[str], value: str, horizon: int, order: tuple[int, int, int],
-               train_only: bool) -> pd.DataFrame:
-    """Fit and forecast one series given as a pandas frame of its days:
-    the grouped step of ``forecast.fit_series``. Returns one row."""
-    p, _, q = order
+              train_only: bool) -> pd.DataFrame:
+    """One row with the fit and forecast of one series, given as its days."""
     pdf = pdf.sort_values("date")
-    keys = {k: pdf[k].iloc[0] for k in key_names}
-    if train_only:
-        train = pdf[pdf["split"] == "train"]
-        test = pdf[pdf["split"] == "test"]
-    else:
-        train, test = pdf, pdf.iloc[0:0]
+    train = pdf[pdf["split"] == "train"] if train_only else pdf
+    test = pdf[pdf["split"] == "test"] if train_only else pdf[:0]
     y = train[value].astype("float64").to_numpy()
-    try:
-        res = fit(y, p, q)
-    except Exception:
-        res = {"status": "failed"}
+    found = fit(y, order[0], order[2])
     steps = len(test) if train_only else horizon
-    fc = None
-    if res["status"] == "ok" and steps > 0:
-        try:
-            fc = forecast(y, res["ar"], res["ma"], steps)
-        except Exception:
-            res, fc = {"status": "failed"}, None
-    ok = res["status"] == "ok"
-    last = pd.Timestamp(train["date"].iloc[-1]) if len(train) else None
-    row = dict(keys)
-    row.update(
-        n_obs=len(y),
-        n_train=len(train),
-        n_test=len(test),
-        status=res["status"],
-        ar=list(map(float, res["ar"])) if ok else None,
-        ma=list(map(float, res["ma"])) if ok else None,
-        sigma2=float(res["sigma2"]) if ok else None,
-        loglik=float(res["loglik"]) if ok else None,
-        aic=float(res["aic"]) if ok else None,
-        bic=float(res["bic"]) if ok else None,
-        last_date=last.date() if last is not None else None,
-        forecast=list(map(float, fc)) if fc is not None else None,
-        actual=list(map(float, test[value].astype("float64"))) if train_only else None,
-    )
+    row = {name: pdf[name].iloc[0] for name in key_names} | {"n_obs": len(y), "n_train": len(y), "n_test": len(test)}
+    row |= {name: found.get(name) for name in ("status", "ar", "ma", "sigma2", "loglik", "aic", "bic")}
+    row["last_date"] = pd.Timestamp(train["date"].iloc[-1]).date() if len(train) else None
+    row["forecast"] = forecast(y, found["ar"], found["ma"], steps) if found["status"] == "ok" and steps else None
+    row["actual"] = test[value].astype("float64").to_numpy() if train_only else None
     return pd.DataFrame([row])

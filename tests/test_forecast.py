@@ -90,9 +90,8 @@ def test_exact_likelihood_matches_dense_gaussian():
     ar, ma = np.array([0.3, -0.1, 0.05, 0.0, 0.1]), np.array([0.2, -0.3])
     ll, s2 = arima.exact_loglik(x, ar, ma)
     assert ll == pytest.approx(_dense_loglik(x, ar, ma, s2), rel=1e-9)
-    batch = arima.exact_loglik_batch(x, np.vstack([ar, ar * 0.5]), np.vstack([ma, ma * 0.5]))
-    assert batch[0] == pytest.approx(ll, rel=1e-9)
-    assert batch[1] == pytest.approx(arima.exact_loglik(x, ar * 0.5, ma * 0.5)[0], rel=1e-9)
+    ll, s2 = arima.exact_loglik(x, ar * 0.5, ma * 0.5)
+    assert ll == pytest.approx(_dense_loglik(x, ar * 0.5, ma * 0.5, s2), rel=1e-9)
 
 
 def test_fit_recovers_ar1_and_reports_exact_loglik():
@@ -114,6 +113,23 @@ def test_fit_recovers_ar1_and_reports_exact_loglik():
 def test_status_rules():
     assert arima.fit(np.arange(29.0))["status"] == "too_short"
     assert arima.fit(np.full(40, 3.0))["status"] == "constant"
+    assert arima.fit(np.r_[np.arange(40.0), np.nan])["status"] == "failed"
+
+
+def test_search_that_does_not_settle_fails(monkeypatch):
+    y = _simulate([0.5], [0.2], 80, seed=2)
+    assert arima.fit(y)["status"] == "ok"
+    monkeypatch.setattr(arima, "MAX_STEPS", 2)
+    assert arima.fit(y)["status"] == "failed"
+
+
+@pytest.mark.parametrize("y", [np.arange(60.0), np.arange(60.0) % 2, np.r_[np.zeros(59), 1.0], 1e9 + np.arange(60) % 7],
+                         ids=["line", "alternating", "one jump", "weekly"])
+def test_series_without_noise_never_stop_the_job(y):
+    res = arima.fit(y)
+    assert res["status"] in ("ok", "failed")
+    if res["status"] == "ok":
+        assert np.all(np.isfinite(arima.forecast(y, res["ar"], res["ma"], 7)))
 
 
 def test_grouped_fit_keeps_going_past_bad_series(spark):
