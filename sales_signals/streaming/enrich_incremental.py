@@ -7,55 +7,39 @@ micro-batches are applied one at a time, in order. Each batch:
    ``lines/batch_id=<id>``, sorted by day so a day filter skips row groups;
 2. stores its posts' per-day partial sums (score sum, post count, count of
    posts with text) under ``daily/batch_id=<id>``;
-3. rewrites the ``enriched/`` partitions of every day the batch touched:
-   all stored lines of those days joined with the days' current figures,
-   which are the sums of the partials of all batches.
-
-A post arriving months late therefore rewrites its day's lines, including
-lines written earlier, and a late line takes its day's current figures.
-Every write replaces exactly the folders of its own batch or days, so a
-batch replayed after a restart produces the same files, and the result
-converges to a full ETL run over everything that has arrived.
+3. adds its lines to ``enriched/date=<day>/batch_id=<id>``, with their days'
+   current figures: the sums of the partials of all batches;
+4. rewrites the lines that earlier batches brought for the days of its posts,
+   as the figures of those days have changed.
+
+Every write replaces exactly the folders it is named for, so a batch replayed
+after a restart produces the same files, and the result converges to a full
+ETL run over everything that has arrived.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..operators import prepare, sentiment
+from ..plans.common import exists
 from ..session import job_folder
 from ..sources import tables
 from . import upserts
 from .stream_daily import stream_table
 
-ENRICHED_SCHEMA = (
-    "ticket_id bigint, line_no int, restaurant_id bigint, restaurant_type string, menu_item_name string, "
-    "meal_type string, weather_condition string, has_promotion int, actual_selling_price decimal(12,2), "
-    "quantity_sold bigint, loaded_at timestamp_ntz, sales decimal(38,2), sentiment double, num_posts bigint, "
-    "date date"
-)
-LINE_COLUMNS = [name for name, _ in tables.POS_LINES]
-POST_COLUMNS = [name for name, _ in tables.SOCIAL_POSTS]
-
-
-def _dynamic(df: DataFrame, path: str, *partition_by: str) -> None:
-    """Replace exactly the partitions present in ``df``, one file each."""
-    (
-        df.repartition(*partition_by).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
+#: Files of each input that one batch takes at most; a backlog takes several batches.
+BATCH_FILES = 1000
 
 
 def apply_batch(batch: DataFrame, batch_id: int, lexicon: DataFrame, folder: str) -> None:
-    """Apply one micro-batch of lines and posts to the stored state and
-    rewrite the enriched days it touched."""
-    spark = batch.sparkSession
+    """Store one micro-batch of (line, post) rows and bring the enriched
+    table up to date with it."""
     batch = batch.persist()
-    lines = prepare.add_revenue(prepare.clean_dates(batch.where(F.col("_kind") == "line").select(*LINE_COLUMNS)))
-    posts = prepare.clean_dates(batch.where(F.col("_kind") == "post").select(*POST_COLUMNS))
+    lines = prepare.add_revenue(prepare.clean_dates(batch.where("line IS NOT NULL").select("line.*")))
+    posts = prepare.clean_dates(batch.where("post IS NOT NULL").select("post.*"))
     partial = sentiment.score_posts(posts, lexicon).groupBy("date").agg(
         F.sum("score").alias("score_sum"),
         F.count(F.lit(1)).alias("posts"),
@@ -63,28 +47,36 @@ def apply_batch(batch: DataFrame, batch_id: int, lexicon: DataFrame, folder: str
     )
     upserts.write_batch(lines.sortWithinPartitions("date"), f"{folder}/lines", batch_id)
     upserts.write_batch(partial, f"{folder}/daily", batch_id)
-    # The touched days number at most one per calendar day, so they are
-    # listed in the filter that reaches the Parquet scan.
-    touched = [r["date"] for r in lines.select("date").unionByName(partial.select("date")).distinct().collect()]
-    if not touched:
-        batch.unpersist()
-        return
-    stored = spark.read.parquet(f"{folder}/lines").drop("batch_id")
-    day_lines = stored.where(F.col("date").isin(touched))
-    days = spark.read.parquet(f"{folder}/daily").groupBy("date").agg(
+    batch.unpersist()
+
+    # The stream's own session plans without adaptive execution, which the
+    # write below needs to split large days.
+    spark = lexicon.sparkSession
+    stored = spark.read.option("mergeSchema", True).parquet(f"{folder}/lines")
+    partials = spark.read.parquet(f"{folder}/daily")
+    # At most one value per calendar day, so the list fits the filter that
+    # reaches the Parquet scan.
+    changed = [row.date for row in partials.where(F.col("batch_id") == batch_id).select("date").collect()]
+    earlier = stored.where((F.col("batch_id") < batch_id) & F.col("date").isin(changed))
+    days = partials.groupBy("date").agg(
         (F.sum("score_sum") / F.sum("posts")).alias("sentiment"),
         F.sum("num_posts").alias("num_posts"),
     )
-    enriched = prepare.attach_sentiment(day_lines.select(*LINE_COLUMNS, "sales"), days)
-    _dynamic(enriched, f"{folder}/enriched", "date")
-    batch.unpersist()
+    current = prepare.attach_sentiment(stored.where(F.col("batch_id") == batch_id).union(earlier), days)
+    (
+        current.hint("rebalance", F.col("date"), F.col("batch_id"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("date", "batch_id")
+        .parquet(f"{folder}/enriched")
+    )
 
 
 def run(spark: SparkSession, lines_path: str, posts_path: str, lexicon: DataFrame, folder: str,
-        max_files: int | None = None) -> None:
+        max_files: int = BATCH_FILES) -> None:
     """Process everything that arrived since the last run."""
-    lines = stream_table(spark, lines_path, tables.POS_LINES, max_files).withColumn("_kind", F.lit("line"))
-    posts = stream_table(spark, posts_path, tables.SOCIAL_POSTS, max_files).withColumn("_kind", F.lit("post"))
+    lines = stream_table(spark, lines_path, tables.POS_LINES, max_files).select(F.struct("*").alias("line"))
+    posts = stream_table(spark, posts_path, tables.SOCIAL_POSTS, max_files).select(F.struct("*").alias("post"))
     both = lines.unionByName(posts, allowMissingColumns=True)
 
     def each(batch: DataFrame, batch_id: int) -> None:
@@ -100,10 +92,16 @@ def run(spark: SparkSession, lines_path: str, posts_path: str, lexicon: DataFram
 
 
 def read_enriched(spark: SparkSession, folder: str) -> DataFrame:
-    """The incrementally maintained enriched table, in the ETL's column order."""
-    df = spark.read.schema(ENRICHED_SCHEMA).parquet(f"{folder}/enriched")
-    order = [c if c != "date" else "date" for c in LINE_COLUMNS] + ["sales", "sentiment", "num_posts"]
-    return df.select(*order)
+    """The incrementally maintained enriched table, with the ETL's columns in
+    the ETL's order; empty if no line with a valid date has arrived."""
+    if exists(spark, f"{folder}/lines"):
+        stored = spark.read.option("mergeSchema", True).parquet(f"{folder}/lines").drop("batch_id").schema
+    else:
+        stored = T.StructType.fromDDL(", ".join(f"{name} {dtype}" for name, dtype in tables.ENRICHED[:-2]))
+    schema = stored.add("sentiment", T.DoubleType()).add("num_posts", T.LongType())
+    if not exists(spark, f"{folder}/enriched"):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{folder}/enriched").select(*schema.names)
 
 
 def etl_enrich_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -112,6 +110,6 @@ def etl_enrich_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines_path = tables.table_path(tables_dir, "pos_lines")
     posts_path = tables.table_path(tables_dir, "social_posts")
     lexicon = tables.read_lexicon(spark, tables.table_path(tables_dir, "lexicon"))
-    folder = job_folder(spark, "enrich_incremental", lines_path, posts_path)
+    folder = job_folder(spark, "enriched_by_batch", lines_path, posts_path)
     run(spark, lines_path, posts_path, lexicon, folder)
     return read_enriched(spark, folder)

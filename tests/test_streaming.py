@@ -81,7 +81,52 @@ def test_incremental_enrichment_takes_late_posts(spark):
     feed(posts_in, post_chunks, 2)
     enrich_incremental.run(spark, lines_in, posts_in, lexicon, state)
     enrich_incremental.run(spark, lines_in, posts_in, lexicon, state)
-    got = enrich_incremental.read_enriched(spark, state)
+    # The folders that the chunks came in add a column of their own.
+    got = enrich_incremental.read_enriched(spark, state).drop("part")
     want = enriched(spark, src)
     assert got.columns == want.columns
     assert_same_rows(got.collect(), want.collect(), label="etl_enrich_incremental")
+
+
+LINE = "ticket_id bigint, line_no int, date string, actual_selling_price decimal(12,2), quantity_sold bigint, till string"
+POST = "post_id bigint, date string, post_text string"
+
+
+def test_incremental_enrichment_keeps_extra_columns_and_splits_large_days(spark, tmp_path):
+    lexicon = tables.read_lexicon(spark, tables.table_path(data_dir("odd"), "lexicon"))
+    inbox, posts_in, state = (str(tmp_path / name) for name in ("lines", "posts", "state"))
+    one_day = spark.range(20_000).selectExpr(
+        "id AS ticket_id", "1 AS line_no", "'2024-03-01' AS date", "CAST(2.5 AS decimal(12,2)) AS actual_selling_price",
+        "2L AS quantity_sold", "sha2(CAST(id AS string), 256) AS till",
+    )
+    one_day.repartition(4).write.parquet(inbox)
+    spark.createDataFrame([(1, "n/a", "bueno")], POST).write.parquet(posts_in)
+    sizes = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "200k", "spark.sql.files.maxPartitionBytes": "200k"}
+    for key, value in sizes.items():
+        spark.conf.set(key, value)
+    try:
+        enrich_incremental.run(spark, inbox, posts_in, lexicon, state)
+    finally:
+        for key in sizes:
+            spark.conf.unset(key)
+    files = list((tmp_path / "state/enriched/date=2024-03-01").rglob("*.parquet"))
+    assert len(files) > 1
+    got = enrich_incremental.read_enriched(spark, state)
+    assert got.columns == [*one_day.columns, "sales", "sentiment", "num_posts"]
+    assert got.distinct().count() == got.count() == 20_000
+    # A later post changes the lines already written.
+    spark.createDataFrame([(2, "2024-03-01", None)], POST).union(
+        spark.createDataFrame([(3, "2024-03-01", "x")], POST)).write.mode("append").parquet(posts_in)
+    enrich_incremental.run(spark, inbox, posts_in, lexicon, state)
+    assert [tuple(r) for r in enrich_incremental.read_enriched(spark, state).groupBy("num_posts").count().collect()] == [(1, 20_000)]
+
+
+def test_incremental_enrichment_without_valid_dates_is_empty(spark, tmp_path):
+    lexicon = tables.read_lexicon(spark, tables.table_path(data_dir("odd"), "lexicon"))
+    inbox, posts_in, state = (str(tmp_path / name) for name in ("lines", "posts", "state"))
+    assert enrich_incremental.read_enriched(spark, state).columns == [name for name, _ in tables.ENRICHED]
+    spark.createDataFrame([(1, 1, "TBD", None, 3, "a")], LINE).write.parquet(inbox)
+    spark.createDataFrame([(1, None, "bueno")], POST).write.parquet(posts_in)
+    enrich_incremental.run(spark, inbox, posts_in, lexicon, state)
+    got = enrich_incremental.read_enriched(spark, state)
+    assert "till" in got.columns and got.count() == 0
