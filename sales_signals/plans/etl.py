@@ -34,9 +34,8 @@ def run_etl(spark: SparkSession, sales_path: str, posts_path: str, lexicon_path:
     lexicon = tables.read_lexicon(spark, lexicon_path)
     nulls = Observation("null_cells")
     out = prepare.observe_nulls(prepare.enrich(sales, posts, lexicon), nulls)
-    # Row groups of 16 MB let later scans split even a single output file.
-    options = {"parquet.block.size": str(16 * 1024 * 1024)} if out_fmt == "parquet" else None
-    sinks.write_table(out, out_path, out_fmt, options=options)
+    # Sorted by day, each file lets a filter on dates skip row groups and pages.
+    sinks.write_table(out.sortWithinPartitions("date"), out_path, out_fmt)
     prepare.warn_on_nulls(sum(nulls.get.values()))
     return read_enriched(spark, out_path, out_fmt)
 
