@@ -29,23 +29,22 @@ WORD, INTENSIFIER, NEGATION = "word", "intensifier", "negation"
 
 
 def _normalised_lexicon(lexicon: DataFrame) -> DataFrame:
+    """(term, kind, weight); words and intensifiers without a figure say
+    nothing and are left out, so they count as any other token."""
     return lexicon.select(
         F.lower(nfc(F.col("term"))).alias("term"),
         F.col("kind"),
         F.when(F.col("kind") == WORD, F.col("polarity"))
-        .when(F.col("kind") == INTENSIFIER, F.coalesce(F.col("intensity"), F.lit(1.0)))
+        .when(F.col("kind") == INTENSIFIER, F.col("intensity"))
         .alias("weight"),
-    ).where(F.col("kind").isin(WORD, INTENSIFIER, NEGATION) & F.col("term").isNotNull())
+    ).where(F.col("term").isNotNull() & ((F.col("kind") == NEGATION) | F.col("weight").isNotNull()))
 
 
 def _hit(weight: Column, prev_kind: Column, prev_weight: Column, prev2_kind: Column) -> Column:
-    """Value of a hit with base ``weight`` given the two tokens before it;
-    null (no hit) when the word has no polarity."""
-    boosted = (
-        F.when(weight.isNull(), F.lit(None).cast("double"))
-        .when(prev_kind == INTENSIFIER, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), weight * prev_weight)))
-        .otherwise(weight)
-    )
+    """Value of a hit with base ``weight`` given the two tokens before it."""
+    boosted = F.when(
+        prev_kind == INTENSIFIER, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), weight * prev_weight))
+    ).otherwise(weight)
     negated = (F.coalesce(prev_kind, F.lit("")) == NEGATION) | (
         (F.coalesce(prev_kind, F.lit("")) == INTENSIFIER) & (F.coalesce(prev2_kind, F.lit("")) == NEGATION)
     )

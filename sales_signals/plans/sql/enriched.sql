@@ -4,9 +4,9 @@
 WITH
 lex AS (
     SELECT lower(nfc_normalize(term)) AS term, kind,
-           CASE kind WHEN 'word' THEN polarity WHEN 'intensifier' THEN coalesce(intensity, 1.0) END AS weight
+           CASE kind WHEN 'word' THEN polarity WHEN 'intensifier' THEN intensity END AS weight
     FROM lexicon
-    WHERE kind IN ('word', 'intensifier', 'negation') AND term IS NOT NULL
+    WHERE term IS NOT NULL AND (kind = 'negation' OR weight IS NOT NULL)
 ),
 lexmap AS (
     SELECT map(list(term), list(kind)) AS kinds, map(list(term), list(weight)) AS weights FROM lex

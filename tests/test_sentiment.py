@@ -60,3 +60,9 @@ def test_case_form_and_spacing_do_not_change_scores(spark):
                 max_size=12))
 def test_scores_stay_in_range(spark, words):
     assert -1.0 <= score(spark, [" ".join(words)])[0] <= 1.0
+
+
+def test_terms_without_a_figure_are_plain_tokens(spark):
+    more = [("casi", "es", "intensifier", None, None), ("raro", "es", "word", None, None)]
+    # "no" reaches past an intensifier, not past another token.
+    assert score(spark, ["casi bueno", "no casi bueno", "raro", "raro bueno"], more) == [0.8, 0.8, 0.0, 0.8]
