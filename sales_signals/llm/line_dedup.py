@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from sales_signals.llm.common import saved
 from sales_signals.llm.components import components
 
-#: Shorter lines repeat by chance; they are never removed.
+#: Shorter lines repeat by chance; they go only with a repeated line beside them.
 MIN_CHARS = 30
 #: Edits by which lines may differ and still count as one.
 MAX_EDITS = 1
@@ -166,23 +166,87 @@ def near_lines(docs: DataFrame, lines: DataFrame, min_chars: int, most: int) ->
     return together.repartition("key").sortWithinPartitions("key").mapInArrow(compared, "a long, b long")
 
 
+def short_lines(docs: DataFrame, min_chars: int) -> DataFrame:
+    """(doc_id, at, near, run): where lines under ``min_chars`` characters stand.
+
+    ``near`` is the hash of the next longer line before or after the short one,
+    and ``run`` a hash of the side and of all short lines from there up to and
+    with this one. Lines of white space do not count.
+    """
+    lines = F.split("text", "\n")
+    marked = docs.where("text IS NOT NULL").select(
+        "doc_id",
+        F.transform(lines, lambda line: F.xxhash64(line)).alias("hashes"),
+        F.transform(
+            lines,
+            lambda line: F.when(F.char_length(line) >= min_chars, True).when(line.rlike(r"[^\x20\x09-\x0D]"), False),
+        ).alias("long"),
+    )
+
+    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for row, (hashes, long) in enumerate(zip(batch["hashes"].to_pylist(), batch["long"].to_pylist())):
+                if False not in long or True not in long:
+                    continue
+                places = [at for at, kind in enumerate(long) if kind is not None]
+                for side, order in enumerate((places, reversed(places))):
+                    near = None
+                    for at in order:
+                        if long[at]:
+                            near, run = hashes[at], side
+                        elif near is not None:
+                            run = hash((run, hashes[at]))
+                            found.append((row, at, near, run))
+            rows, at, near, run = zip(*found) if found else ((), (), (), ())
+            yield pa.record_batch(
+                {
+                    "doc_id": batch["doc_id"].take(pa.array(rows, pa.int64())),
+                    "at": pa.array(at, pa.int32()),
+                    "near": pa.array(near, pa.int64()),
+                    "run": pa.array(run, pa.int64()),
+                }
+            )
+
+    return marked.mapInArrow(placed, "doc_id long, at int, near long, run long")
+
+
+def repeated_beside(docs: DataFrame, classes: DataFrame, min_chars: int) -> DataFrame:
+    """(doc_id, at, kept): short lines that stand beside a repeated line as the
+    same short line does at an earlier place.
+
+    ``classes`` has (hash, root) of the repeated lines. A short line can match
+    one place by what stands before it and another by what follows; all of
+    these are one class, whose first line stays.
+    """
+    beside = short_lines(docs, min_chars).join(classes.select(F.col("hash").alias("near"), "root"), "near")
+    keys = beside.withColumn("key", F.xxhash64("root", "run")).groupBy("doc_id", "at")
+    places = saved(keys.agg(F.min("key").alias("a"), F.max("key").alias("b")))
+    joined = components(places.select("a", "b"))
+    places = places.join(joined, places.a == joined.node, "left")
+    places = places.select("doc_id", "at", F.coalesce("root", "a").alias("root"))
+    first = places.groupBy("root").agg(F.min(F.struct("doc_id", "at")).alias("kept"), F.count("*").alias("n"))
+    return places.join(first.where("n > 1"), "root").select("doc_id", "at", "kept")
+
+
 def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, most: int = MAX_EDITS) -> DataFrame:
     """(doc_id, at, first_id, first_at): every line that repeats an earlier one.
 
     Lines of at least ``min_chars`` characters are one class if they are equal
     or joined by links of at most ``most`` edits. The line with the smallest
     (doc_id, place) of its class stays and is named as the first; the others
-    are returned. Rows with the same doc_id, or without one, count as one
+    are returned. So are shorter lines that stand beside a repeated line just as
+    they do at an earlier place, so nothing is left of a copy. Rows with the same doc_id, or without one, count as one
     document: what stands at the same place in them stays or goes together.
     """
     lines = saved(lines_of(docs, min_chars, most).drop("line"))
     joined = components(near_lines(docs, lines, min_chars, most))
     first = lines.groupBy("hash").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("n"))
     classes = first.join(joined, first.hash == joined.node, "left").where("n > 1 OR root IS NOT NULL")
-    classes = classes.select("hash", F.coalesce("root", "hash").alias("root"), "first")
+    classes = saved(classes.select("hash", F.coalesce("root", "hash").alias("root"), "first"))
     named = classes.join(classes.groupBy("root").agg(F.min("first").alias("kept")), "root").select("hash", "kept")
-    again = lines.join(named, "hash").where(~F.struct("doc_id", "at").eqNullSafe(F.col("kept")))
-    return again.select(
+    places = lines.join(named, "hash").select("doc_id", "at", "kept").union(repeated_beside(docs, classes, min_chars))
+    return places.where(~F.struct("doc_id", "at").eqNullSafe(F.col("kept"))).select(
         "doc_id", "at", F.col("kept.doc_id").alias("first_id"), F.col("kept.at").alias("first_at")
     ).distinct()
 
