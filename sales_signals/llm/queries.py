@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from sales_signals.llm import (
     bit_mixing,
     byte_bpe,
+    contamination,
     embedding_links,
     licences,
     line_dedup,
@@ -107,3 +108,17 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = bit_mixing.score(table(spark, tables_dir, "documents"), _fold(7) != 2)
     held_out = F.coalesce(_fold(7) == 2, F.lit(False)).alias("held_out")
     return scored.select("doc_id", held_out, *scored.columns[1:])
+
+
+def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benchmark passages of ten words found in every document: (doc_id,
+    n_words, n_hit, n_items, items_sha256, contaminated)."""
+    found = contamination.find_passages(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
