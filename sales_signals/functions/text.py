@@ -18,6 +18,13 @@ def nfc(text: Column) -> Column:
     )
 
 
+def item_key(name: Column) -> Column:
+    """Menu item name without the differences that tills add: in lower case
+    and NFC form, without trailing spaces. Leading and inner spaces, accents
+    and punctuation stay."""
+    return F.rtrim(nfc(F.lower(name)))
+
+
 def tokens(text: Column) -> Column:
     """Array of lower-case letter tokens of NFC-normalised text.
 

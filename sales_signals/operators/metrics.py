@@ -7,10 +7,13 @@ only over rows already reduced to one per group.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from ..session import checkpointed
 from . import ranking
 
 MONEY = "decimal(38,2)"
@@ -56,6 +59,40 @@ def kpis_by(df: DataFrame, key: str = "restaurant_id") -> DataFrame:
     return df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("row_count"), *_kpi_columns())
 
 
+def kpis_by_month_and_type(df: DataFrame) -> DataFrame:
+    """The KPI row of every calendar month and restaurant type with rows."""
+    month = F.trunc("date", "month").alias("month")
+    return df.where(F.col("restaurant_type").isNotNull()).groupBy(month, "restaurant_type").agg(*_kpi_columns())
+
+
+def like_for_like_growth(df: DataFrame) -> DataFrame:
+    """Revenue per month and restaurant type against a year earlier, for
+    outlets with rows in both months; the revenue of outlets that ``opened``
+    or ``closed`` in between stands apart.
+
+    Rows are reduced to outlet months first, so only those are joined.
+    """
+    keys = ["month", "restaurant_type", "restaurant_id"]
+    monthly = df.dropna(subset=keys[1:]).groupBy(F.trunc("date", "month").alias("month"), *keys[1:]).agg(
+        money_sum("sales").alias("now")
+    )
+    year_ago = monthly.select(F.add_months("month", 12).alias("month"), *keys[1:], F.col("now").alias("before"))
+    both = monthly.join(year_ago, keys, "full")
+    stayed = F.col("now").isNotNull() & F.col("before").isNotNull()
+    figures = both.groupBy("month", "restaurant_type").agg(
+        F.count_if(stayed).alias("outlets"),
+        money_sum(F.when(stayed, F.col("now"))).alias("sales"),
+        money_sum(F.when(stayed, F.col("before"))).alias("sales_before"),
+        money_sum(F.when(F.col("before").isNull(), F.col("now"))).alias("opened"),
+        money_sum(F.when(F.col("now").isNull(), F.col("before"))).alias("closed"),
+        (F.count("now") * F.count("before") > 0).alias("_compared"),
+    )
+    growth = F.when(F.col("sales_before") > 0, F.col("sales").cast("double") / F.col("sales_before").cast("double") - 1)
+    return figures.where("_compared").select(
+        "month", "restaurant_type", "outlets", "sales", "sales_before", growth.alias("growth"), "opened", "closed"
+    )
+
+
 def kpis_approx(df: DataFrame, rsd: float = 0.01) -> DataFrame:
     """KPIs with a HyperLogLog++ distinct item count (relative standard
     deviation ``rsd``), whose memory does not grow with the item count."""
@@ -264,45 +301,52 @@ def type_ranking(df: DataFrame, by: str = "restaurant_type") -> DataFrame:
     )
 
 
-def box_stats(df: DataFrame, by: str = "restaurant_type", measure: str = "quantity_sold") -> DataFrame:
-    """Quartiles (linear interpolation), whiskers at the furthest values
-    within 1.5 IQR of the box, the outlier count and the overall mean.
-
-    Rows are first reduced to ``(group, value, count)``, partially
-    aggregated before the shuffle, so repeated values and hot groups cost
-    one entry per distinct value. Exact quartiles are located by running
-    counts over those values, and the fences are joined back to the
-    distinct values only, never to the rows.
+def boxes(df: DataFrame, by: str, measure: str) -> DataFrame:
+    """The box of ``measure`` per value of ``by``: row count ``n``, exact
+    quartiles, whiskers at the furthest values within 1.5 IQR of the box and
+    the number of outliers beyond them.
+
+    Rows are only ever read and counted; the quartiles are selected without
+    sorting a group. Rows where either column is null are left out. For whole
+    numbers and money the limits are exact, so a value equal to one is inside.
     """
-    rows = df.where(F.col(by).isNotNull() & F.col(measure).isNotNull())
-    values = rows.groupBy(by, F.col(measure).cast("double").alias("_x")).agg(F.count(F.lit(1)).alias("_c"))
-    quart = ranking.exact_quantiles(values, [by], "_x", "_c", [0.25, 0.5, 0.75]).select(
-        by, F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3")
-    )
-    fences = quart.select(
-        by, "q1", "median", "q3",
-        (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("_lo"),
-        (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("_hi"),
-    )
-    joined = values.join(fences, by)
-    inside = (F.col("_x") >= F.col("_lo")) & (F.col("_x") <= F.col("_hi"))
-    whiskers = joined.groupBy(by).agg(
-        F.first("q1").alias("q1"),
-        F.first("median").alias("median"),
-        F.first("q3").alias("q3"),
+    pairs = df.select(by, F.col(measure).cast("double").alias("_x")).dropna()
+    exact = "double" if df.schema[measure].dataType.typeName() in ("double", "float") else "decimal(30,6)"
+    q1, q3 = F.col("_q")[0], F.col("_q")[2]
+    reach = (q3.cast(exact) - q1.cast(exact)) * F.lit(3) / F.lit(2)
+    fences = checkpointed(ranking.group_quantiles(pairs, by, "_x").select(
+        by, "_q", (q1.cast(exact) - reach).cast("double").alias("_lo"), (q3.cast(exact) + reach).cast("double").alias("_hi")
+    ))
+    inside = F.col("_x").between(F.col("_lo"), F.col("_hi"))
+    whiskers = pairs.join(fences, by).groupBy(by).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.first("_q").alias("_q"),
         F.min(F.when(inside, F.col("_x"))).alias("whisker_low"),
         F.max(F.when(inside, F.col("_x"))).alias("whisker_high"),
-        F.coalesce(F.sum(F.when(~inside, F.col("_c"))), F.lit(0)).cast("bigint").alias("outliers"),
-        F.sum("_c").alias("_n"),
-        F.sum(F.col("_x") * F.col("_c")).alias("_sum"),
+        F.count_if(~inside).alias("outliers"),
     )
-    total = Window.partitionBy()
     return whiskers.select(
-        by, "q1", "median", "q3", "whisker_low", "whisker_high", "outliers",
-        (F.sum("_sum").over(total) / F.sum("_n").over(total)).alias("global_mean"),
+        by, "n", q1.alias("q1"), F.col("_q")[1].alias("median"), q3.alias("q3"), "whisker_low", "whisker_high", "outliers"
     )
 
 
+def box_stats(df: DataFrame, by: str = "restaurant_type", measure: str = "quantity_sold") -> DataFrame:
+    """``boxes`` with the mean over all groups beside each."""
+    known = df.where(F.col(by).isNotNull())
+    overall = known.agg(F.avg(F.col(measure).cast("double")).alias("global_mean"))
+    return boxes(known, by, measure).drop("n").join(F.broadcast(overall))  # one row
+
+
+def boxes_by_dimension(df: DataFrame, dims: list[str] | None = None, measure: str = "sales") -> DataFrame:
+    """``(dimension, value, ...)``: the boxes of ``measure`` per value of each
+    dimension. Every dimension reads two columns of its own."""
+    parts = []
+    for dim in dims or DIMENSIONS:
+        box = boxes(df, dim, measure)
+        parts.append(box.select(F.lit(dim).alias("dimension"), F.col(dim).cast("string").alias("value"), *box.columns[1:]))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def box_stats_approx(df: DataFrame, by: str = "restaurant_id", measure: str = "sales",
                      accuracy: int = 1000) -> DataFrame:
     """Exact row count and approximate quartiles of ``measure`` per group.

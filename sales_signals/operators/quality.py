@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import ranking
@@ -30,12 +30,16 @@ def required_columns(df: DataFrame, names: list[str] | None = None, strict: bool
 
     With ``strict`` a missing name raises ``ValueError`` listing all of them.
     """
+    return present_columns(df.sparkSession, df.columns, names, strict)
+
+
+def present_columns(spark: SparkSession, have: list[str], names: list[str] | None = None,
+                    strict: bool = True) -> DataFrame:
+    """``required_columns`` for a table known by its column names alone."""
     names = names or REQUIRED_COLUMNS
-    have = set(df.columns)
     missing = [n for n in names if n not in have]
     if missing and strict:
         raise ValueError(f"missing required columns: {', '.join(missing)}")
-    spark = df.sparkSession
     return spark.createDataFrame([(n, n in have) for n in names], "column_name string, present boolean")
 
 
@@ -70,41 +74,34 @@ def _numeric_names(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if f.dataType.typeName() in numeric]
 
 
-def _stacked_numeric(df: DataFrame, names: list[str]) -> DataFrame:
-    return _unpivot(df.select(*[F.col(f"`{n}`").cast("double").alias(n) for n in names]), names, "column_name", "value")
-
-
 def describe(df: DataFrame, names: list[str] | None = None, approx: bool = False, accuracy: int = 1000) -> DataFrame:
     """Count, mean, sample std, min, quartiles and max of each numeric column.
 
-    Exact quartiles interpolate linearly between order statistics; the
-    values are first reduced to ``(column, value, count)`` and the order
-    statistics located by range-partitioned running counts, so no task
-    holds all values of a column. With ``approx`` the quartiles come from
-    ``percentile_approx`` and memory stays bounded for any column.
+    Exact quartiles interpolate linearly between order statistics and are
+    selected without sorting whole columns. With ``approx`` they come from
+    ``percentile_approx`` and one pass is enough.
+
+    Moments are taken of the distance from some value of the column, so large
+    ids lose no digits.
     """
     names = names or _numeric_names(df)
+    # Any value serves as origin; null, for a column without values, makes no difference.
+    some = df.agg(*[F.any_value(F.col(f"`{n}`").cast("double"), F.lit(True)) for n in names]).first()
     figures = []
-    for name in names:
+    for name, origin in zip(names, some):
         x = F.col(f"`{name}`").cast("double")
-        parts = [F.count(x).alias("count"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("std"),
-                 F.min(x).alias("min"), F.max(x).alias("max")]
+        away = x - F.lit(origin or 0.0)
+        parts = [F.count(x).alias("count"), (F.avg(away) + F.lit(origin or 0.0)).alias("mean"),
+                 F.stddev_samp(away).alias("std"), F.min(x).alias("min"), F.max(x).alias("max")]
         if approx:
             parts.append(F.percentile_approx(x, [0.25, 0.5, 0.75], accuracy).alias("_q"))
         figures.append(F.struct(*parts).alias(name))
     # One row with a struct per column, turned into one row per column.
     stats = _unpivot(df.agg(*figures), names, "column_name", "_s").select("column_name", "_s.*")
     if not approx:
-        stacked = _stacked_numeric(df, names).where(F.col("value").isNotNull())
-        counted = stacked.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_c"))
-        quart = ranking.exact_quantiles(counted, ["column_name"], "value", "_c", [0.25, 0.5, 0.75])
-        stats = stats.join(quart, "column_name", "left")
-    present = df.sparkSession.createDataFrame([(n, i) for i, n in enumerate(names)], "column_name string, _order int")
-    out = present.join(stats, "column_name", "left").select(
-        "column_name",
-        F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"),
-        "mean", "std", "min",
+        stats = stats.join(ranking.column_quantiles(df, names), "column_name", "left")
+    return stats.select(
+        "column_name", "count", "mean", "std", "min",
         F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"),
         "max",
     )
-    return out

@@ -51,48 +51,90 @@ def _hit(weight: Column, prev_kind: Column, prev_weight: Column, prev2_kind: Col
     return F.when(negated, boosted * F.lit(-0.5)).otherwise(boosted)
 
 
-def _score_with_map(df: DataFrame, text_col: str, terms: list) -> DataFrame:
-    entry = "map<string,struct<k:string,w:double>>"
-    known = F.from_json(F.lit(json.dumps({term: {"k": kind, "w": weight} for term, kind, weight in terms})), entry)
+def _with_hits(df: DataFrame, text_col: str, terms: list) -> DataFrame:
+    """Adds ``hits``: the text's lexicon words in order, each with the value
+    it adds, as array<struct<term, value>>; empty for null text."""
+    entry = "map<string,struct<k:string,w:double,t:string>>"
+    known = F.from_json(
+        F.lit(json.dumps({term: {"k": kind, "w": weight, "t": term} for term, kind, weight in terms})), entry
+    )
     # Each token's lexicon kind and weight, computed once per post.
     info = F.transform(tokens(F.col(text_col)), lambda token: F.try_element_at(known, token))
-    scored = df.withColumn("_info", info)
+    informed = df.withColumn("_info", F.coalesce(info, F.array()))
     # Pair every token with the one and the two before it.
-    blank = F.array(F.struct(F.lit(None).cast("string").alias("k"), F.lit(None).cast("double").alias("w")))
+    blank = F.array(F.lit(None).cast("struct<k:string,w:double,t:string>"))
     shifted1 = F.slice(F.concat(blank, F.col("_info")), 1, F.size(F.col("_info")))
     shifted2 = F.slice(F.concat(blank, blank, F.col("_info")), 1, F.size(F.col("_info")))
     triples = F.arrays_zip(F.col("_info").alias("cur"), shifted1.alias("p1"), shifted2.alias("p2"))
     hits = F.transform(
         triples,
-        lambda x: F.when(x["cur"]["k"] == WORD, _hit(x["cur"]["w"], x["p1"]["k"], x["p1"]["w"], x["p2"]["k"])),
+        lambda x: F.when(
+            x["cur"]["k"] == WORD,
+            F.struct(
+                x["cur"]["t"].alias("term"),
+                _hit(x["cur"]["w"], x["p1"]["k"], x["p1"]["w"], x["p2"]["k"]).alias("value"),
+            ),
+        ),
     )
-    found = F.filter(hits, lambda h: h.isNotNull())
-    mean = F.try_divide(F.aggregate(found, F.lit(0.0), lambda acc, h: acc + h), F.size(found))
-    empty = F.col(text_col).isNull() | F.col("_info").isNull() | (F.size(found) == 0)
-    score = F.when(empty, F.lit(0.0)).otherwise(mean)
-    return scored.withColumn("score", score).drop("_info")
+    return informed.withColumn("hits", F.filter(hits, lambda hit: hit.isNotNull())).drop("_info")
 
 
-def score_posts(posts: DataFrame, lexicon: DataFrame, text_col: str = "post_text") -> DataFrame:
-    """Every post with its polarity ``score`` in [-1, 1]; repeats kept.
+def post_hits(posts: DataFrame, lexicon: DataFrame, text_col: str = "post_text") -> DataFrame:
+    """Every post with its lexicon ``hits``, array<struct<term, value>>.
 
     The lexicon is a fixed list of words that does not grow with the posts;
     it becomes part of the plan, in batches and streams alike.
     """
     terms = [(r["term"], r["kind"], r["weight"]) for r in _normalised_lexicon(lexicon).collect()]
     if not terms:
-        return posts.withColumn("score", F.lit(0.0))
-    return _score_with_map(posts, text_col, terms)
+        return posts.withColumn("hits", F.array().cast("array<struct<term:string,value:double>>"))
+    return _with_hits(posts, text_col, terms)
+
+
+def score_posts(posts: DataFrame, lexicon: DataFrame, text_col: str = "post_text") -> DataFrame:
+    """Every post with its polarity ``score`` in [-1, 1]; repeats kept."""
+    total = F.aggregate("hits", F.lit(0.0), lambda acc, hit: acc + hit["value"])
+    found = post_hits(posts, lexicon, text_col)
+    return found.withColumn("score", F.coalesce(F.try_divide(total, F.size("hits")), F.lit(0.0))).drop("hits")
+
+
+def term_contributions(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """``(month, term, posts, hits, contribution)``: how lexicon words move
+    each month's scores. Posts carry a valid ``date``.
+
+    A post's score is the mean of its hits, so each hit adds its value over
+    their number; a month's contributions add up to its posts' scores. Hits of
+    one term are joined inside the post, and partial sums precede the shuffle.
+    """
+    found = post_hits(posts, lexicon).where(F.size("hits") > 0)
+    terms = F.array_distinct(F.transform("hits", lambda hit: hit["term"]))
+
+    def of_term(term: Column) -> Column:
+        own = F.filter("hits", lambda hit: hit["term"] == term)
+        value = F.aggregate(own, F.lit(0.0), lambda acc, hit: acc + hit["value"])
+        return F.struct(term.alias("term"), F.size(own).alias("hits"), (value / F.size("hits")).alias("value"))
+
+    month = F.trunc("date", "month").alias("month")
+    per_post = found.select(month, F.explode(F.transform(terms, of_term)).alias("t")).select("month", "t.*")
+    return per_post.groupBy("month", "term").agg(
+        F.count(F.lit(1)).alias("posts"),
+        F.sum("hits").cast("bigint").alias("hits"),
+        F.sum("value").alias("contribution"),
+    )
 
 
-def daily_sentiment(scored: DataFrame, date_col: str = "date", text_col: str = "post_text") -> DataFrame:
+def daily_sentiment(scored: DataFrame, date_col: str = "date", text_col: str = "post_text",
+                    by: tuple[str, ...] = ()) -> DataFrame:
     """One row per post day: mean score (null text counts as 0.0) and the
     number of posts with non-null text. Rows must already carry a valid date.
+    ``by`` names further columns to tell apart, such as the platform; rows
+    where one is null are left out.
 
     Partial aggregation runs before the shuffle, so a day holding a large
     share of the posts still arrives as one partial row per task.
     """
-    return scored.groupBy(date_col).agg(
+    told_apart = scored.dropna(subset=list(by)) if by else scored
+    return told_apart.groupBy(date_col, *by).agg(
         F.avg("score").alias("sentiment"),
         F.count(text_col).alias("num_posts"),
     )

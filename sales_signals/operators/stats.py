@@ -8,6 +8,8 @@ within-group spread) are null rather than NaN or an error.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -32,6 +34,12 @@ def _measure_rows(df: DataFrame, measures, x: str) -> DataFrame:
     ).where(F.col("_x").isNotNull() & F.col("_y").isNotNull())
 
 
+def _for_each(found: DataFrame, name: str, values: Sequence[str]) -> DataFrame:
+    """``found`` with a row for each of ``values``, with nulls where it had none."""
+    every = found.sparkSession.createDataFrame([(value,) for value in values], f"{name} string")
+    return every.join(found, name, "left")
+
+
 def _moments(rows: DataFrame, keys: list[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
@@ -50,6 +58,8 @@ def correlation(df: DataFrame, measures=MEASURES, x: str = "sentiment", keys: tu
     n < 2 or a side is constant; p is 1 when n = 2.
     """
     m = _moments(_measure_rows(df, measures, x), [*keys, "measure"])
+    if not keys:
+        m = _for_each(m, "measure", measures).withColumn("n", F.coalesce("n", F.lit(0)))
     r = pearson_from_moments(F.col("n"), F.col("_cxy"), F.col("_vx"), F.col("_vy"))
     return m.select(*keys, "measure", F.col("n").cast("bigint").alias("n"), r.alias("r")).withColumn(
         "p_value", pearson_p_value(F.col("r"), F.col("n"))
@@ -75,7 +85,7 @@ def trendline(df: DataFrame, measures=MEASURES, x: str = "sentiment") -> DataFra
 
     Null when fewer than two points remain or ``x`` is constant; r2 is
     null when the measure is constant."""
-    m = _moments(_measure_rows(df, measures, x), ["measure"])
+    m = _for_each(_moments(_measure_rows(df, measures, x), ["measure"]), "measure", measures)
     ok = (F.col("n") >= 2) & (F.col("_vx") > 0)
     slope = F.when(ok, F.col("_cxy") / F.col("_vx"))
     r = pearson_from_moments(F.col("n"), F.col("_cxy"), F.col("_vx"), F.col("_vy"))
@@ -105,7 +115,7 @@ def _anova_from_groups(groups: DataFrame, keys: list[str]) -> DataFrame:
     total = total.select(
         *keys,
         F.col("groups").cast("bigint").alias("groups"),
-        F.col("n").cast("bigint").alias("n"),
+        F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
         f.alias("f"),
     )
     p = F.when(F.col("f").isNotNull(), f_upper_tail(F.col("f"), F.col("groups") - 1, F.col("n") - F.col("groups")))
@@ -131,8 +141,10 @@ def anova(df: DataFrame, by: str = "restaurant_type", measure: str = "quantity_s
 
 def anova_by_dimension(df: DataFrame, dims: list[str] | None = None, measure: str = "sales") -> DataFrame:
     """The ANOVA of ``measure`` for each dimension, in one scan."""
-    groups = dimension_moments(df.where(F.col(measure).isNotNull()), dims or DIMENSIONS, measure)
-    return _anova_from_groups(groups, ["dimension"])
+    dims = dims or DIMENSIONS
+    groups = dimension_moments(df.where(F.col(measure).isNotNull()), dims, measure)
+    tested = _for_each(_anova_from_groups(groups, ["dimension"]), "dimension", dims)
+    return tested.withColumns({c: F.coalesce(c, F.lit(0)) for c in ("groups", "n")})
 
 
 def correlation_summary(daily: DataFrame, x: str = "sentiment") -> DataFrame:

@@ -10,16 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import forecast, metrics, quality, seasonality, stats
+from ..operators import forecast, metrics, quality, regression, seasonality, stats
 from ..session import job_folder
 from ..sources import sinks
-from .common import enriched, enriched_lazy
+from .common import enriched, enriched_columns
 
 
 def required_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five columns the analysis needs, each marked present; fails
     naming any that are missing. Only schemas are read."""
-    return quality.required_columns(enriched_lazy(spark, tables_dir))
+    return quality.present_columns(spark, enriched_columns(spark, tables_dir))
 
 
 def dataset_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,6 +57,11 @@ def anova_units_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.anova(enriched(spark, tables_dir), "restaurant_type", "quantity_sold")
 
 
+def sales_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What sentiment, promotion, weather and weekday do to an outlet's daily units."""
+    return regression.sales_drivers(enriched(spark, tables_dir))
+
+
 def type_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Units statistics and revenue per type, rounded as the report prints them."""
     return metrics.type_stats(enriched(spark, tables_dir))
@@ -138,7 +143,7 @@ def metrics_report(e: DataFrame, horizon: int = 7, fit_on: str = "full") -> Data
 def batch_analysis_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the batch metrics table, write it under the session's output
     folder and return the written table."""
-    quality.required_columns(enriched_lazy(spark, tables_dir))  # before any work
+    quality.present_columns(spark, enriched_columns(spark, tables_dir))  # before any work
     report = metrics_report(enriched(spark, tables_dir))
     out = job_folder(spark, "metrics_report", tables_dir) + "/table"
     sinks.write_table(report, out)

@@ -14,7 +14,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from ..session import job_folder
-from ..sources import tables
+from ..sources import tables, versions
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -48,21 +48,6 @@ def version(spark: SparkSession, *paths: str) -> str:
     return "|".join(parts)
 
 
-def read_note(spark: SparkSession, path: str) -> str | None:
-    """Text of a small file, None if there is none."""
-    if not exists(spark, path):
-        return None
-    return "\n".join(row.value for row in spark.read.text(path).collect())
-
-
-def write_note(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file, replacing the one this library wrote before."""
-    fs, hpath = _fs_path(spark, path)
-    stream = fs.create(hpath, True)
-    stream.write(bytearray(text.encode("utf-8")))
-    stream.close()
-
-
 def raw_paths(tables_dir: str) -> tuple[str, str, str]:
     return tuple(tables.table_path(tables_dir, n) for n in ("pos_lines", "social_posts", "lexicon"))
 
@@ -70,17 +55,16 @@ def raw_paths(tables_dir: str) -> tuple[str, str, str]:
 def refreshed(spark: SparkSession, name: str, tables_dir: str, build, *params: str, always: bool = False) -> DataFrame:
     """A derived table kept in one place for the folder and ``params``.
 
-    ``build(path)`` writes it anew, over the last one, if the inputs or the
-    code have changed since, or ``always``; otherwise the written table is
-    read back.
+    ``build(path)`` writes a new version if the inputs or the code have
+    changed since the current one, or ``always``. Until it is complete, and
+    if it fails, others go on reading the current version.
     """
     folder = job_folder(spark, name, tables_dir, *params)
     now = version(spark, *raw_paths(tables_dir))
-    if always or read_note(spark, f"{folder}/version.txt") != now:
-        write_note(spark, f"{folder}/version.txt", "being written")
-        build(f"{folder}/table")
-        write_note(spark, f"{folder}/version.txt", now)
-    return spark.read.parquet(f"{folder}/table")
+    known = versions.current(spark, folder)
+    if always or known is None or known["inputs"] != now:
+        return spark.read.parquet(versions.publish(spark, folder, build, inputs=now))
+    return spark.read.parquet(known["path"])
 
 
 def enriched(spark: SparkSession, tables_dir: str, always: bool = False) -> DataFrame:
@@ -93,12 +77,12 @@ def enriched(spark: SparkSession, tables_dir: str, always: bool = False) -> Data
     )
 
 
-def enriched_lazy(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The enriched table as one lazy plan over the raw tables, unwritten."""
-    from ..operators import prepare
-
-    sales, posts, lexicon = tables.read_folder(spark, tables_dir)
-    return prepare.enrich(sales, posts, lexicon)
+def enriched_columns(spark: SparkSession, tables_dir: str) -> list[str]:
+    """The columns that the enriched table of these sale lines can have, from
+    their schema alone: revenue needs both price and quantity."""
+    have = tables.read_pos_lines(spark, tables.table_path(tables_dir, "pos_lines")).columns
+    revenue = ["sales"] if {"actual_selling_price", "quantity_sold"} <= set(have) else []
+    return [*have, *revenue, "sentiment", "num_posts"]
 
 
 def materialized(spark: SparkSession, name: str, tables_dir: str, build, *params: str) -> DataFrame:

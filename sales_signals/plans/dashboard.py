@@ -61,6 +61,21 @@ def kpis_by_restaurant(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.kpis_by(enriched(spark, tables_dir), "restaurant_id")
 
 
+def revenue_box_by_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Boxes of line revenue per meal type, restaurant type, promotion and weather."""
+    return metrics.boxes_by_dimension(enriched(spark, tables_dir))
+
+
+def kpis_by_month_and_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The KPI panel per calendar month and restaurant type."""
+    return metrics.kpis_by_month_and_type(enriched(spark, tables_dir))
+
+
+def like_for_like_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue growth on a year earlier per month and type, comparable outlets apart."""
+    return metrics.like_for_like_growth(enriched(spark, tables_dir))
+
+
 def kpis_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """KPIs with an approximate distinct item count."""
     return metrics.kpis_approx(enriched(spark, tables_dir))

@@ -68,6 +68,19 @@ def daily_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sentiment.daily_sentiment(prepare.valid_posts(posts, lexicon))
 
 
+def sentiment_by_platform(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean post score and post count per valid post day and platform."""
+    _, posts, lexicon = tables.read_folder(spark, tables_dir)
+    scored = prepare.valid_posts(posts, lexicon)
+    return sentiment.daily_sentiment(scored, by=("platform",)).select("date", "platform", "sentiment", "num_posts")
+
+
+def sentiment_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each lexicon word adds to each month's post scores."""
+    _, posts, lexicon = tables.read_folder(spark, tables_dir)
+    return sentiment.term_contributions(prepare.clean_dates(posts), lexicon)
+
+
 def dedupe_pos_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the sale lines into the curated lines table (latest correction
     wins per ticket line) and return the curated table."""

@@ -11,7 +11,10 @@ u AS (
                         CAST(year AS DOUBLE) AS year, CAST(week AS DOUBLE) AS week FROM c)
         ON COLUMNS(*) INTO NAME column_name VALUE value)
 )
-SELECT column_name, CAST(count(value) AS BIGINT) AS count, avg(value) AS mean, stddev_samp(value) AS std,
+, o AS (SELECT *, min(value) OVER (PARTITION BY column_name) AS origin FROM u)
+-- Distances from the least value keep the digits of large ids.
+SELECT column_name, CAST(count(value) AS BIGINT) AS count, any_value(origin) + avg(value - origin) AS mean,
+       stddev_samp(value - origin) AS std,
        min(value) AS min, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.5) AS median,
        quantile_cont(value, 0.75) AS q3, max(value) AS max
-FROM u GROUP BY column_name
+FROM o GROUP BY column_name

@@ -34,12 +34,13 @@ posts AS (
             WHEN regexp_full_match(trim(date), '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
                 THEN try_strptime(trim(date), '%m/%d/%Y')::DATE
         END AS date,
-        post_text,
+        post_text, platform, fetched_at, row_number() OVER () AS post,
         regexp_extract_all(lower(nfc_normalize(post_text)), '\p{L}+') AS toks
     FROM social_posts
 ),
 hits AS (
-    SELECT p.date, p.post_text,
+    SELECT p.date, p.post_text, p.platform, p.post,
+        list_filter(p.toks, lambda t: m.kinds[t] = 'word' AND m.weights[t] IS NOT NULL) AS ts,
         list_filter(list_transform(p.toks, lambda t, i:
             CASE WHEN m.kinds[t] = 'word' AND m.weights[t] IS NOT NULL THEN
                 (CASE WHEN i > 1 AND m.kinds[p.toks[i - 1]] = 'intensifier'

@@ -3,7 +3,7 @@
 Known columns are cast by name to their declared types and every other
 column is passed through unchanged, so a wider export still loads. Parquet
 is the default format; CSV is read with a header, ``"`` as the quote and
-escape character, and ``NA`` / empty fields as null.
+escape character, quoted line breaks as text and the usual null markers as null.
 """
 
 from __future__ import annotations
@@ -98,20 +98,20 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, path: str, declared: list[tuple[str, str]], fmt: str = "parquet",
-               multi_line: bool = False) -> DataFrame:
+def read_table(spark: SparkSession, path: str, declared: list[tuple[str, str]], fmt: str = "parquet") -> DataFrame:
     """Read one table in ``fmt`` and conform it to ``declared``.
 
-    CSV is read as text and then cast by name; ``multi_line`` allows quoted
-    line breaks at the cost of splitting each file into one task.
+    CSV is read as text and then cast by name. Quoted text may hold line
+    breaks, so only the start of a file is sure to begin a record: each file
+    is one task, and a large export should come as many files. A cell that is
+    exactly a null marker is null, quoted or not.
     """
     if fmt == "csv":
         df = (
             spark.read.option("header", True)
             .option("quote", '"')
             .option("escape", '"')
-            .option("nullValue", "NA")
-            .option("multiLine", multi_line)
+            .option("multiLine", True)
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
             .csv(path)
@@ -126,8 +126,8 @@ def read_pos_lines(spark: SparkSession, path: str, fmt: str = "parquet") -> Data
     return read_table(spark, path, POS_LINES, fmt)
 
 
-def read_social_posts(spark: SparkSession, path: str, fmt: str = "parquet", multi_line: bool = False) -> DataFrame:
-    return read_table(spark, path, SOCIAL_POSTS, fmt, multi_line=multi_line)
+def read_social_posts(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    return read_table(spark, path, SOCIAL_POSTS, fmt)
 
 
 def read_lexicon(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:

@@ -53,13 +53,11 @@ def stream_table(spark: SparkSession, path: str, declared, max_files: int | None
     return tables.conform(reader.parquet(stream_source(spark, path)), declared)
 
 
-def _start(agg: DataFrame, table: str, checkpoint: str, name: str):
+def _start(agg: DataFrame, table: str, checkpoint: str, keys: list[str]):
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        upserts.write_batch(batch, table, batch_id)
+        upserts.upsert_batch(batch, table, batch_id, keys)
 
     writer = agg.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", checkpoint)
-    if name:
-        writer = writer.queryName(name)
     return writer.trigger(availableNow=True).start()
 
 
@@ -72,7 +70,7 @@ def run_daily_sentiment(spark: SparkSession, posts_path: str, lexicon: DataFrame
         F.count(F.lit(1)).alias("posts"),
         F.count("post_text").alias("num_posts"),
     )
-    upserts.run_to_end(_start(agg, f"{folder}/table", f"{folder}/checkpoint", None))
+    upserts.run_to_end(_start(agg, f"{folder}/table", f"{folder}/checkpoint", ["date"]))
 
 
 def read_daily_sentiment(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,7 +97,7 @@ def run_daily_totals(spark: SparkSession, lines_path: str, folder: str) -> None:
         F.sum("quantity_sold").alias("quantity"),
         F.sum("sales").alias("revenue"),
     )
-    upserts.run_to_end(_start(agg, f"{folder}/table", f"{folder}/checkpoint", None))
+    upserts.run_to_end(_start(agg, f"{folder}/table", f"{folder}/checkpoint", ["restaurant_id", "date"]))
 
 
 def read_daily_totals(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,9 +6,10 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
-from sales_signals.operators import metrics, stats
-from sales_signals.plans import dashboard, etl
+from sales_signals.operators import metrics, quality, stats
+from sales_signals.plans import analysis, dashboard, etl
 
 LINES = "ticket_id bigint, line_no int, quantity_sold bigint, loaded_at timestamp_ntz"
 
@@ -67,3 +68,35 @@ def test_dashboard_has_every_panel(spark, small_dir):
     assert gap == pytest.approx(max(sales) - min(sales))
     (best,) = [v for (p, _, _), v in value.items() if p == "best_weekday_type"]
     assert best == max(v for (p, _, _), v in value.items() if p == "weekday_type_matrix" and v is not None)
+
+
+def test_large_ids_keep_their_digits(spark):
+    ids = spark.range(7_000_000_000_000, 7_000_000_010_001).select(F.col("id").alias("ticket_id"))
+    (row,) = quality.describe(ids).collect()
+    assert row["mean"] == 7_000_000_005_000.0 and row["median"] == 7_000_000_005_000.0
+    assert row["std"] == pytest.approx((10_001 * 10_002 / 12) ** 0.5, rel=1e-12)
+
+
+@pytest.fixture
+def folder_without_rows(spark, small_dir, tmp_path):
+    for name in ("pos_lines", "social_posts", "lexicon"):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
+    return str(tmp_path)
+
+
+def test_statistics_of_an_empty_table_have_all_their_rows(spark, folder_without_rows):
+    found = analysis.sentiment_correlation(spark, folder_without_rows).collect()
+    assert sorted(map(tuple, found)) == [("quantity", 0, None, None), ("revenue", 0, None, None)]
+    found = analysis.sentiment_trendline(spark, folder_without_rows).collect()
+    assert sorted(map(tuple, found)) == [("quantity", None, None, None), ("revenue", None, None, None)]
+    assert [tuple(r) for r in analysis.anova_units_by_type(spark, folder_without_rows).collect()] == [(0, 0, None, None, None)]
+    found = dashboard.anova_revenue_by_dimension(spark, folder_without_rows).collect()
+    assert {tuple(r) for r in found} == {(d, 0, 0, None, None, None) for d in metrics.DIMENSIONS}
+    assert dashboard.revenue_box_by_dimension(spark, folder_without_rows).count() == 0
+
+
+def test_all_missing_columns_are_named(spark, small_dir, tmp_path):
+    lines = spark.read.parquet(f"{small_dir}/pos_lines.parquet").drop("quantity_sold", "restaurant_type")
+    lines.write.parquet(str(tmp_path / "pos_lines.parquet"))
+    with pytest.raises(ValueError, match="quantity_sold, sales, restaurant_type"):
+        analysis.required_columns(spark, str(tmp_path))

@@ -40,3 +40,23 @@ def test_quantiles_of_many_values_do_not_depend_on_exchange_reuse(spark, reuse):
     finally:
         spark.conf.unset("spark.sql.exchange.reuse")
     assert row["_q"] == [375_000.0, 750_000.0, 1_125_000.0]
+
+
+def test_selected_quantiles_match_numpy(spark):
+    rng = np.random.default_rng(3)
+    groups = {"a": rng.integers(0, 5, 30_000), "b": rng.normal(size=20_000) * 1e6, "c": np.array([4.0]),
+              "d": np.array([1.0, 2.0]), "e": np.repeat([1.0, 2.0], [2_500, 7_501]), "f": np.arange(50_001) + 7e12}
+    rows = [(g, float(v), 0) for g, values in groups.items() for v in values]
+    table = spark.createDataFrame(rows + [("g", None, 0), (None, 1.0, 0)], "i string, n double, lo int").repartition(7)
+    got = {r["i"]: r["_q"] for r in ranking.group_quantiles(table, "i", "n").collect()}
+    assert got == {g: pytest.approx(list(np.quantile(v.astype(float), [0.25, 0.5, 0.75])), rel=1e-12) for g, v in groups.items()}
+
+    wide = table.where("i is not null").select(*[F.when(F.col("i") == g, F.col("n")).alias(g) for g in [*groups, "g"]])
+    assert {r["column_name"]: r["_q"] for r in ranking.column_quantiles(wide, wide.columns).collect()} == got
+
+
+def test_brackets_that_miss_are_widened(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "_brackets", lambda x, probs: F.struct(
+        F.count(x).alias("n"), F.min(x).alias("min"), F.max(x).alias("max"), F.array(*[F.min(x)] * 6).alias("near")))
+    (row,) = ranking.group_quantiles(spark.range(101).select(F.lit("a").alias("g"), "id"), "g", "id").collect()
+    assert row["_q"] == [25.0, 50.0, 75.0]

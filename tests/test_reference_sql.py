@@ -6,13 +6,13 @@ from __future__ import annotations
 
 import pytest
 
-from sales_signals.plans import analysis, dashboard, etl, reference_sql, series
+from sales_signals.plans import analysis, dashboard, deliveries, etl, reference_sql, series
 from sales_signals.streaming import enrich_incremental, stream_daily
 
 from .compare import assert_same_rows
 from .conftest import data_dir, duck
 
-MODULES = (etl, analysis, dashboard, series, stream_daily, enrich_incremental)
+MODULES = (etl, deliveries, analysis, dashboard, series, stream_daily, enrich_incremental)
 # p-values in the SQL come from a truncated power series.
 LOOSE = {"sentiment_correlation", "interpret_correlation", "anova_units_by_type",
          "anova_revenue_by_dimension", "correlation_by_restaurant"}

@@ -11,7 +11,7 @@ from pyspark.sql.window import Window
 from sales_signals.operators import metrics, prepare, sentiment
 from sales_signals.plans.common import enriched
 from sales_signals.sources import tables
-from sales_signals.streaming import enrich_incremental, stream_daily
+from sales_signals.streaming import enrich_incremental, stream_daily, upserts
 
 from .compare import assert_same_rows
 from .conftest import data_dir
@@ -63,6 +63,22 @@ def test_daily_totals_stream_with_restarts(spark):
     assert_same_rows(got.collect(), want.collect(), label="daily_totals_stream")
 
 
+def test_compaction_keeps_the_latest_rows_and_reads_few_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(upserts, "COMPACT_EVERY", 3)
+    table, want = str(tmp_path / "table"), {}
+    for batch in [0, 1, 2, 2, 3, 4, 5, 5, 6, 7]:
+        rows = [(key, 100 * batch + key) for key in (batch, batch + 1)]
+        want.update(rows)
+        upserts.upsert_batch(spark.createDataFrame(rows, "key int, value int").coalesce(1), table, batch, ["key"])
+    current = upserts.read_current(spark, table, ["key"])
+    assert dict(map(tuple, current.collect())) == want
+    folders = {name.rsplit("/", 2)[1] for name in current.inputFiles()}
+    assert folders == {"batch_id=6", "batch_id=7", "upto=5"}
+    # A compaction that was cut short is passed over.
+    (tmp_path / "table_compacted/upto=5/_SUCCESS").rename(tmp_path / "lost")
+    assert dict(map(tuple, upserts.read_current(spark, table, ["key"]).collect())) == want
+
+
 def test_incremental_enrichment_takes_late_posts(spark):
     src = data_dir("sf0.001")
     lines = spark.read.parquet(tables.table_path(src, "pos_lines"))
