@@ -1,4 +1,4 @@
-"""Least squares over many units at once, reduced to one small matrix."""
+"""Least squares on sales: one fit over all restaurants, and one for each."""
 
 from __future__ import annotations
 
@@ -6,12 +6,14 @@ import sys
 from collections.abc import Sequence
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.calendar import WEEKDAYS, day_name
+from ..functions.stats import f_upper_tail
 
 WEATHER = ["Cloudy", "Rainy", "Windy", "Snowy"]
 
@@ -113,3 +115,52 @@ def sales_drivers(enriched: DataFrame) -> DataFrame:
     units, each with the others held equal; Sunny and Monday are the base."""
     factors = ["sentiment", "promotion", *WEATHER, *WEEKDAYS[1:]]
     return fixed_effects(daily_drivers(enriched), "restaurant_id", "units", factors)
+
+
+def _lagged_fits(units: np.ndarray, mood: np.ndarray, days: int) -> tuple[float, float, float] | None:
+    """Effect of the past days' mood on units, and the squared residuals
+    without and with it; None if the larger fit isn't determined."""
+    n = len(units) - days
+    past = [series[days - k : days - k + n] for series in (units, mood) for k in range(1, days + 1)]
+    y, x = units[days:] - units[days:].mean(), np.stack([p - p.mean() for p in past], axis=1)
+    scale = np.sqrt((x * x).sum(axis=0))
+    if n < 2 * days + 2 or not np.all(scale > 1e-9 * (1 + np.abs(np.stack(past)).max(axis=1))):
+        return None
+    x = x / scale
+    if np.linalg.svd(x, compute_uv=False)[-1] ** 2 < SINGULAR:
+        return None
+    residuals = []
+    for width in (days, 2 * days):
+        coefficients = np.linalg.lstsq(x[:, :width], y, rcond=None)[0]
+        error = y - x[:, :width] @ coefficients
+        residuals.append(float(error @ error))
+    if residuals[1] <= 1e-20 * float(units @ units):
+        return None
+    return float((coefficients / scale)[days:].sum()), *residuals
+
+
+def mood_leads_units(series: DataFrame, days: int = 7) -> DataFrame:
+    """``(restaurant_id, n, effect, f, p_value, significant)``: whether the
+    past ``days`` of sentiment help to predict a restaurant's units beyond its
+    own past units.
+
+    ``series`` has one row per restaurant and day without gaps (restaurant_id,
+    date, quantity, sentiment). A series holds at most one row per calendar
+    day, so each is fitted in one task. Undetermined fits give nulls.
+    """
+
+    def fit(frame: pd.DataFrame) -> pd.DataFrame:
+        frame = frame.sort_values("date")
+        units, mood = frame["quantity"].to_numpy(float), frame["sentiment"].to_numpy(float)
+        found = _lagged_fits(units, mood, days) if len(units) > 2 * days else None
+        row = [frame["restaurant_id"].iloc[0], max(len(units) - days, 0), *(found or (None, None, None))]
+        return pd.DataFrame([row], columns=["restaurant_id", "n", "effect", "rss0", "rss1"])
+
+    fits = series.select("restaurant_id", "date", "quantity", "sentiment").groupBy("restaurant_id").applyInPandas(
+        fit, "restaurant_id bigint, n bigint, effect double, rss0 double, rss1 double"
+    )
+    freedom = F.col("n") - 2 * days - 1
+    f = (F.col("rss0") - F.col("rss1")) / days / (F.col("rss1") / freedom)
+    tested = fits.select("restaurant_id", "n", "effect", F.when(F.col("effect").isNotNull(), f).alias("f"))
+    p = F.when(F.col("f").isNotNull(), f_upper_tail(F.col("f"), F.lit(days), freedom))
+    return tested.withColumn("p_value", p).withColumn("significant", F.col("p_value") < 0.05)

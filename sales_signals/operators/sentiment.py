@@ -138,3 +138,44 @@ def daily_sentiment(scored: DataFrame, date_col: str = "date", text_col: str = "
         F.avg("score").alias("sentiment"),
         F.count(text_col).alias("num_posts"),
     )
+
+
+def topics(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """``(word, posts, score_with, score_without, t)`` for every word outside
+    the lexicon: how posts that use it score against all others.
+
+    A post counts once for a word, however often it says it. What the other
+    posts score follows from the totals, so each post yields its own words
+    only. ``t`` is Welch's statistic; null if a side has fewer than two posts
+    or if neither side varies.
+    """
+    scored = score_posts(posts.where(F.col("post_text").isNotNull()), lexicon).select("post_text", "score")
+    ends = scored.agg(F.avg("score").alias("mean"), F.min("score").alias("low"), F.max("score").alias("high"))
+    # One row of totals; distances from the mean keep the variances exact.
+    away = F.col("score") - F.col("mean")
+    totals = scored.join(F.broadcast(ends)).groupBy("mean", "low", "high").agg(
+        F.count(F.lit(1)).alias("all"), F.sum(away).alias("all_1"), F.sum(away * away).alias("all_2"),
+        F.count_if(F.col("score") == F.col("low")).alias("at_low"), F.count_if(F.col("score") == F.col("high")).alias("at_high"),
+    )
+    known = lexicon.select(F.lower(nfc(F.col("term"))).alias("word"))
+    said = scored.select(F.explode(F.array_distinct(tokens(F.col("post_text")))).alias("word"), "score")
+    own = said.join(known, "word", "left_anti").join(F.broadcast(totals)).groupBy("word", *totals.columns).agg(
+        F.count(F.lit(1)).alias("posts"), F.sum(away).alias("own_1"), F.sum(away * away).alias("own_2"),
+        F.min("score").alias("least"), F.max("score").alias("most"),
+    )
+    n, others = F.col("posts"), F.col("all") - F.col("posts")
+    rest_1, rest_2 = F.col("all_1") - F.col("own_1"), F.col("all_2") - F.col("own_2")
+
+    def variance(squares: Column, total: Column, size: Column) -> Column:
+        return F.greatest(F.try_divide(squares - total * total / size, size - 1), F.lit(0.0))
+
+    # If these posts all score alike, the others do so only if two scores exist at most, one for each side.
+    least = F.col("least")
+    apart = ((least == F.col("low")) & (n == F.col("at_low"))) | ((least == F.col("high")) & (n == F.col("at_high")))
+    two_scores = F.col("at_low") + F.col("at_high") == F.col("all")
+    constant = (least == F.col("most")) & ((F.col("low") == F.col("high")) | (two_scores & apart))
+    score_with = F.col("mean") + F.col("own_1") / n
+    score_without = F.col("mean") + F.try_divide(rest_1, others)
+    spread = F.sqrt(variance(F.col("own_2"), F.col("own_1"), n) / n + variance(rest_2, rest_1, others) / others)
+    t = F.when((n > 1) & (others > 1) & ~constant, F.try_divide(score_with - score_without, spread))
+    return own.select("word", "posts", score_with.alias("score_with"), score_without.alias("score_without"), t.alias("t"))

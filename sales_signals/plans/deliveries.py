@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import baskets, deliveries
+from ..operators import baskets, deliveries, repair
 from ..sources import sinks, tables
 
 
@@ -52,3 +52,8 @@ def late_arrival_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines and posts per day of delay between their date and their arrival."""
     posts = tables.read_social_posts(spark, tables.table_path(tables_dir, "social_posts"))
     return deliveries.arrival_delays(_lines(spark, tables_dir), posts)
+
+
+def repair_pos_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every sale line, with missing values recovered from lines that share them."""
+    return repair.repair_lines(_lines(spark, tables_dir))

@@ -81,6 +81,13 @@ def sentiment_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sentiment.term_contributions(prepare.clean_dates(posts), lexicon)
 
 
+def post_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How posts that use a word score against all others, for every word
+    outside the lexicon."""
+    _, posts, lexicon = tables.read_folder(spark, tables_dir)
+    return sentiment.topics(posts, lexicon)
+
+
 def dedupe_pos_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the sale lines into the curated lines table (latest correction
     wins per ticket line) and return the curated table."""

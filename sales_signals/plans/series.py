@@ -5,8 +5,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from ..operators import forecast, metrics, stats
+from ..functions.text import item_key
+from ..operators import forecast, metrics, regression, stats
+from . import etl
 from .common import enriched, materialized
 
 RESTAURANT = ("restaurant_id",)
@@ -87,3 +90,36 @@ def item_demand_forecast(spark: SparkSession, tables_dir: str, horizon: int = 7)
     series = forecast.regularize_daily(daily, ITEM)
     fits = forecast.fit_series(series, ITEM, "quantity", horizon)
     return forecast.forecast_rows(fits, ITEM, with_status=True)
+
+
+def sentiment_leads_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the past week's sentiment helps to predict each restaurant's units."""
+    mood = etl.daily_sentiment(spark, tables_dir).select("date", "sentiment")
+    series = regularize_daily(spark, tables_dir).join(mood, "date", "left").fillna(0.0, ["sentiment"])
+    return regression.mood_leads_units(series)
+
+
+def kitchen_plan(spark: SparkSession, tables_dir: str, days: int = 30) -> DataFrame:
+    """Units of each dish that every restaurant should prepare on the forecast
+    days: its forecast, dealt by what it sold in its last ``days``.
+
+    Lines are reduced to one row per restaurant and dish before they meet the
+    forecast.
+    """
+    lines = enriched(spark, tables_dir).where(F.col("restaurant_id").isNotNull())
+    last = lines.groupBy("restaurant_id").agg(F.max("date").alias("last"))
+    recent = lines.join(last, "restaurant_id").where(F.col("date") > F.date_sub("last", days))
+    sold = (
+        recent.where(F.col("menu_item_name").isNotNull())
+        .groupBy("restaurant_id", item_key(F.col("menu_item_name")).alias("item"))
+        .agg(F.sum("quantity_sold").alias("sold"))
+        .where("sold > 0")
+    )
+    share = F.col("sold") / F.sum("sold").over(Window.partitionBy("restaurant_id"))
+    mix = sold.select("restaurant_id", "item", share.alias("share"))
+    planned = arima_forecast(spark, tables_dir).select(
+        "restaurant_id", "date", F.greatest("forecast", F.lit(0.0)).alias("restaurant_units")
+    )
+    return planned.join(mix, "restaurant_id").select(
+        "restaurant_id", "date", "item", "share", "restaurant_units", (F.col("restaurant_units") * F.col("share")).alias("units")
+    )

@@ -85,3 +85,13 @@ def test_approximate_item_count_is_close(spark, small_dir):
     (exact,) = dashboard.kpis(spark, small_dir).collect()
     assert near["total_sales"] == exact["total_sales"]
     assert abs(near["unique_items_approx"] - exact["unique_items"]) <= 0.05 * exact["unique_items"]
+
+
+def test_the_kitchen_plan_deals_out_the_forecast(spark, small_dir):
+    plan = series.kitchen_plan(spark, small_dir).toPandas()
+    forecast = series.arima_forecast(spark, small_dir).toPandas().set_index(["restaurant_id", "date"])["forecast"]
+    assert len(plan) and not plan.duplicated(["restaurant_id", "date", "item"]).any()
+    for key, day in plan.groupby(["restaurant_id", "date"]):
+        units = max(forecast[key], 0.0)
+        assert day["share"].sum() == pytest.approx(1)
+        assert (day["restaurant_units"] == units).all() and day["units"].sum() == pytest.approx(units)

@@ -63,3 +63,32 @@ def test_drivers_of_the_sample_sales(spark, small_dir):
     for r in rows:
         assert (r["coefficient"], r["std_error"]) == pytest.approx(expected[r["factor"]], rel=1e-7)
         assert r["observations"] == len(daily)
+
+
+def by_hand(y, s):
+    """Effect and F of the past week's ``s`` on ``y`` by plain least squares."""
+    target = y[7:]
+    lags = [[1.0, *(y[d - k] for k in range(1, 8)), *(s[d - k] for k in range(1, 8))] for d in range(7, len(y))]
+    rss = []
+    for width in (8, 15):
+        x = np.array(lags)[:, :width]
+        coefficients = np.linalg.lstsq(x, target, rcond=None)[0]
+        rss.append(((target - x @ coefficients) ** 2).sum())
+    return coefficients[8:].sum(), (rss[0] - rss[1]) / 7 / (rss[1] / (len(target) - 15))
+
+
+def test_past_mood_against_plain_least_squares(spark):
+    draw = np.random.default_rng(2)
+    mood = draw.normal(size=120)
+    led = 100 + np.array([0.0, *(20 * mood[:-1])]) + draw.normal(size=120)
+    series = {1: (led, mood), 2: (draw.normal(50, 9, 120), mood), 3: (led[:22], mood[:22]), 4: (led[:5], mood[:5]),
+              5: (led, mood * 0), 6: (np.full(60, 3.0), mood[:60]), 7: (led[:23], mood[:23])}
+    rows = [(r, f"2024-{1 + d // 28:02}-{1 + d % 28:02}", float(a), float(b)) for r, (y, s) in series.items() for d, (a, b) in enumerate(zip(y, s))]
+    table = spark.createDataFrame(rows, "restaurant_id bigint, date string, quantity double, sentiment double")
+    found = {r["restaurant_id"]: r for r in regression.mood_leads_units(table).collect()}
+    assert {r: row["n"] for r, row in found.items()} == {1: 113, 2: 113, 3: 15, 4: 0, 5: 113, 6: 53, 7: 16}
+    for r in (1, 2, 7):
+        assert (found[r]["effect"], found[r]["f"]) == pytest.approx(by_hand(*series[r]), rel=1e-6)
+    assert found[1]["significant"] and found[1]["p_value"] < 1e-9 and not found[2]["significant"]
+    for r in (3, 4, 5, 6):
+        assert tuple(found[r])[2:] == (None, None, None, None)
