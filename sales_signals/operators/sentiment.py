@@ -40,6 +40,12 @@ def _normalised_lexicon(lexicon: DataFrame) -> DataFrame:
     ).where(F.col("term").isNotNull() & ((F.col("kind") == NEGATION) | F.col("weight").isNotNull()))
 
 
+def lexicon_version(lexicon: DataFrame) -> str:
+    """A text that changes whenever the lexicon's words or figures do."""
+    total = F.sum(F.xxhash64("term", "kind", "weight").cast("decimal(38,0)"))
+    return str(_normalised_lexicon(lexicon).agg(total).first()[0])
+
+
 def _hit(weight: Column, prev_kind: Column, prev_weight: Column, prev2_kind: Column) -> Column:
     """Value of a hit with base ``weight`` given the two tokens before it."""
     boosted = F.when(

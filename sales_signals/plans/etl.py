@@ -116,8 +116,9 @@ def null_cell_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Null cells across the enriched table and whether there are none; a
     table with null cells is warned about on every run."""
     checked = prepare.validate(enriched(spark, tables_dir))
-    prepare.warn_on_nulls(checked.first()["null_cells"])
-    return checked
+    found = checked.first()
+    prepare.warn_on_nulls(found["null_cells"])
+    return spark.createDataFrame([found], checked.schema)
 
 
 def null_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

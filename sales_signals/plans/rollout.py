@@ -20,7 +20,7 @@ def roll_out_lexicon(spark: SparkSession, folder: str, posts: DataFrame, lexicon
     running the job again, after a failure or not, gives the same rows.
     """
     now = versions.current(spark, folder)
-    marker = str(lexicon.agg(F.sum(F.xxhash64(*sorted(lexicon.columns)).cast("decimal(38,0)"))).first()[0])
+    marker = sentiment.lexicon_version(lexicon)
     if now.get("lexicon") != marker:
         old = spark.read.parquet(now["path"])
         daily = sentiment.daily_sentiment(prepare.valid_posts(posts, lexicon))

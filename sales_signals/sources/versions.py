@@ -42,18 +42,20 @@ def current(spark: SparkSession, folder: str) -> dict | None:
 def publish(spark: SparkSession, folder: str, write: Callable[[str], object], **about: str) -> str:
     """Let ``write(path)`` write a new version, then make it current, and
     return its path. ``about`` is kept with it."""
-    jvm = spark.sparkContext._jvm
-    version = uuid.uuid4().hex
-    path = f"{folder}/version-{version}"
+    path = f"{folder}/version-{uuid.uuid4().hex}"
     write(path)
+    note(spark, folder, path=path, **about)
+    return path
+
+
+def note(spark: SparkSession, folder: str, **about: str) -> None:
+    """Replace what ``current`` tells of ``folder``, in one step."""
     files, pointer = _file_system(spark, f"{folder}/{POINTER}")
-    _, draft = _file_system(spark, f"{folder}/.{version}.json")
-    file_system = draft.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    stream = file_system.create(draft, False)
-    stream.write(bytearray(json.dumps({"path": path, **about}).encode()))
+    _, draft = _file_system(spark, f"{folder}/.{uuid.uuid4().hex}.json")
+    stream = draft.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(draft, False)
+    stream.write(bytearray(json.dumps(about).encode()))
     stream.close()
-    rename = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    rename = getattr(spark.sparkContext._jvm.org.apache.hadoop.fs, "Options$Rename")
     options = spark.sparkContext._gateway.new_array(rename, 1)
     options[0] = rename.OVERWRITE
     files.rename(draft, pointer, options)
-    return path

@@ -7,14 +7,17 @@ micro-batches are applied one at a time, in order. Each batch:
    ``lines/batch_id=<id>``, sorted by day so a day filter skips row groups;
 2. stores its posts' per-day partial sums (score sum, post count, count of
    posts with text) under ``daily/batch_id=<id>``;
-3. adds its lines to ``enriched/date=<day>/batch_id=<id>``, with their days'
-   current figures: the sums of the partials of all batches;
-4. rewrites the lines that earlier batches brought for the days of its posts,
-   as the figures of those days have changed.
-
-Every write replaces exactly the folders it is named for, so a batch replayed
-after a restart produces the same files, and the result converges to a full
-ETL run over everything that has arrived.
+
+Once all that has arrived is stored, the enriched table is brought up to date
+in one write, however many batches there were. The new lines go to
+``enriched/date=<day>/batch_id=<id>``, with their days' current figures: the
+sums of the partials of all batches. Lines of earlier runs are rewritten only
+for days with new posts, as the figures of those days have changed.
+
+Every write replaces exactly the folders it is named for, and ``applied`` notes
+the last batch that the enriched table holds. So whatever a restart repeats
+produces the same files, and the result converges to a full ETL run over
+everything that has arrived.
 """
 
 from __future__ import annotations
@@ -26,7 +29,7 @@ from pyspark.sql import types as T
 from ..operators import prepare, sentiment
 from ..plans.common import exists
 from ..session import job_folder
-from ..sources import tables
+from ..sources import tables, versions
 from . import upserts
 from .stream_daily import stream_table
 
@@ -34,9 +37,8 @@ from .stream_daily import stream_table
 BATCH_FILES = 1000
 
 
-def apply_batch(batch: DataFrame, batch_id: int, lexicon: DataFrame, folder: str) -> None:
-    """Store one micro-batch of (line, post) rows and bring the enriched
-    table up to date with it."""
+def store_batch(batch: DataFrame, batch_id: int, lexicon: DataFrame, folder: str) -> None:
+    """Store one micro-batch of (line, post) rows."""
     batch = batch.persist()
     lines = prepare.add_revenue(prepare.clean_dates(batch.where("line IS NOT NULL").select("line.*")))
     posts = prepare.clean_dates(batch.where("post IS NOT NULL").select("post.*"))
@@ -49,20 +51,25 @@ def apply_batch(batch: DataFrame, batch_id: int, lexicon: DataFrame, folder: str
     upserts.write_batch(partial, f"{folder}/daily", batch_id)
     batch.unpersist()
 
-    # The stream's own session plans without adaptive execution, which the
-    # write below needs to split large days.
-    spark = lexicon.sparkSession
+
+def bring_up_to_date(spark: SparkSession, folder: str) -> None:
+    """Write what the batches since the last call change in the enriched table."""
+    applied = versions.current(spark, f"{folder}/applied")
+    since = int(applied["batch"]) if applied else -1
+    last = upserts.last_batch(spark, f"{folder}/daily")
+    if last <= since:
+        return
     stored = spark.read.option("mergeSchema", True).parquet(f"{folder}/lines")
     partials = spark.read.parquet(f"{folder}/daily")
     # At most one value per calendar day, so the list fits the filter that
     # reaches the Parquet scan.
-    changed = [row.date for row in partials.where(F.col("batch_id") == batch_id).select("date").collect()]
-    earlier = stored.where((F.col("batch_id") < batch_id) & F.col("date").isin(changed))
+    changed = [row.date for row in partials.where(F.col("batch_id") > since).select("date").distinct().collect()]
+    earlier = stored.where((F.col("batch_id") <= since) & F.col("date").isin(changed))
     days = partials.groupBy("date").agg(
         (F.sum("score_sum") / F.sum("posts")).alias("sentiment"),
         F.sum("num_posts").alias("num_posts"),
     )
-    current = prepare.attach_sentiment(stored.where(F.col("batch_id") == batch_id).union(earlier), days)
+    current = prepare.attach_sentiment(stored.where(F.col("batch_id") > since).union(earlier), days)
     (
         current.hint("rebalance", F.col("date"), F.col("batch_id"))
         .write.mode("overwrite")
@@ -70,6 +77,7 @@ def apply_batch(batch: DataFrame, batch_id: int, lexicon: DataFrame, folder: str
         .partitionBy("date", "batch_id")
         .parquet(f"{folder}/enriched")
     )
+    versions.note(spark, f"{folder}/applied", batch=str(last))
 
 
 def run(spark: SparkSession, lines_path: str, posts_path: str, lexicon: DataFrame, folder: str,
@@ -80,7 +88,7 @@ def run(spark: SparkSession, lines_path: str, posts_path: str, lexicon: DataFram
     both = lines.unionByName(posts, allowMissingColumns=True)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        apply_batch(batch, batch_id, lexicon, folder)
+        store_batch(batch, batch_id, lexicon, folder)
 
     query = (
         both.writeStream.foreachBatch(each)
@@ -89,6 +97,7 @@ def run(spark: SparkSession, lines_path: str, posts_path: str, lexicon: DataFram
         .start()
     )
     upserts.run_to_end(query)
+    bring_up_to_date(spark, folder)
 
 
 def read_enriched(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,6 +119,6 @@ def etl_enrich_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines_path = tables.table_path(tables_dir, "pos_lines")
     posts_path = tables.table_path(tables_dir, "social_posts")
     lexicon = tables.read_lexicon(spark, tables.table_path(tables_dir, "lexicon"))
-    folder = job_folder(spark, "enriched_by_batch", lines_path, posts_path)
+    folder = job_folder(spark, "enriched_by_batch", lines_path, posts_path, sentiment.lexicon_version(lexicon))
     run(spark, lines_path, posts_path, lexicon, folder)
     return read_enriched(spark, folder)

@@ -83,7 +83,8 @@ def daily_sentiment_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     and return the current day table."""
     posts_path = tables.table_path(tables_dir, "social_posts")
     lexicon = tables.read_lexicon(spark, tables.table_path(tables_dir, "lexicon"))
-    folder = job_folder(spark, "daily_sentiment_stream", posts_path)
+    # A new lexicon starts a new table, as scores by two lexicons don't mix.
+    folder = job_folder(spark, "daily_sentiment_stream", posts_path, sentiment.lexicon_version(lexicon))
     run_daily_sentiment(spark, posts_path, lexicon, folder)
     return read_daily_sentiment(spark, folder)
 

@@ -51,6 +51,11 @@ def _numbers(spark: SparkSession, folder: str) -> list[int]:
     return sorted(int(status.getPath().getParent().getName().split("=")[1]) for status in found or [])
 
 
+def last_batch(spark: SparkSession, table: str) -> int:
+    """Number of the latest finished batch, -1 if there is none."""
+    return max(_numbers(spark, table), default=-1)
+
+
 def read_current(spark: SparkSession, table: str, keys: list[str], upto: int | None = None) -> DataFrame:
     """The latest row per key, as of batch ``upto`` or the last one."""
     batches = [n for n in _numbers(spark, table) if upto is None or n <= upto]
