@@ -1,10 +1,11 @@
 """Byte-level BPE encoding and decoding by replaying merges over many words.
 
 A task collects the distinct pieces of its documents and encodes them
-together: an index from token pair to the places where the pair stands hands
-out places in rank order, and each merge looks again only at the two
-neighbours it touched. Every distinct piece is merged once per task, however
-often the documents repeat it.
+together. They lie end to end in one array of tokens, beside an index that
+holds, for the place of every token pair, the rank of the merge it allows. All
+pieces apply their lowest-ranked merge at once, and only the pairs that touch
+a merged place are looked up again. Every distinct piece is merged once,
+however often the documents repeat it.
 """
 
 from __future__ import annotations
@@ -25,6 +26,10 @@ from pyspark.sql import types as T
 #: The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Stands for no merge; greater than any pair of tokens.
+NONE = 1 << 62
+#: Pieces of more bytes are merged one place at a time, as they take many rounds.
+LONG = 200
 #: Encoded stretches a task remembers before it starts afresh. This bounds a
 #: worker's memory and changes no result.
 REMEMBERED = 250_000
@@ -47,8 +52,71 @@ def joined_pairs(ranks: dict[bytes, int]) -> dict[int, int]:
     }
 
 
-def merge_pieces(pieces: list[bytes], ranks: dict[bytes, int], pairs: dict[int, int]) -> list[list[int]]:
-    """Token ids of each piece.
+class Merges:
+    """Ranks of the tokens that pairs of tokens make."""
+
+    def __init__(self, ranks: dict[bytes, int]) -> None:
+        self.ranks = ranks
+        self.pairs = joined_pairs(ranks)
+        self.of_byte = np.array([ranks[bytes([b])] for b in range(256)])
+        pairs = np.array(sorted(self.pairs.items()), np.int64).reshape(-1, 2)
+        self.keys, self.values = np.append(pairs[:, 0], NONE), np.append(pairs[:, 1], NONE)
+
+    def between(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Rank of each pair's joined token; NONE where they don't join."""
+        wanted = left << 16 | right
+        place = np.searchsorted(self.keys, wanted)
+        return np.where(self.keys[place] == wanted, self.values[place], NONE)
+
+    def encode(self, pieces: list[bytes]) -> list[bytes]:
+        """Token ids of each piece, as packed little-endian integers."""
+        found = [b""] * len(pieces)
+        short = [i for i, piece in enumerate(pieces) if len(piece) <= LONG]
+        for i, ids in zip(short, self._encode_short([pieces[i] for i in short])):
+            found[i] = ids
+        long = [i for i, piece in enumerate(pieces) if len(piece) > LONG]
+        for i, ids in zip(long, merge_long_pieces([pieces[i] for i in long], self.ranks, self.pairs)):
+            found[i] = np.array(ids, "<u4").tobytes()
+        return found
+
+    def _encode_short(self, pieces: list[bytes]) -> list[bytes]:
+        found = [b""] * len(pieces)
+        owner = np.repeat(np.arange(len(pieces)), np.fromiter(map(len, pieces), np.int64, len(pieces)))
+        tokens = self.of_byte[np.frombuffer(b"".join(pieces), np.uint8)]
+        index = np.full(len(tokens), NONE)
+        index[:-1] = np.where(owner[:-1] == owner[1:], self.between(tokens[:-1], tokens[1:]), NONE)
+        while len(tokens):
+            starts = np.flatnonzero(np.diff(owner, prepend=-1))
+            sizes = np.diff(starts, append=len(owner))
+            lowest = np.minimum.reduceat(index, starts)
+            done = lowest == NONE
+            if done.any():
+                ends = np.cumsum(sizes[done]) * 4
+                over = np.repeat(done, sizes)
+                ids = tokens[over].astype("<u4").tobytes()
+                for piece, end, size in zip(owner[starts[done]].tolist(), ends.tolist(), (sizes[done] * 4).tolist()):
+                    found[piece] = ids[end - size : end]
+                tokens, owner, index = tokens[~over], owner[~over], index[~over]
+                lowest, sizes = lowest[~done], sizes[~done]
+                if not len(tokens):
+                    break
+            # The first place in each piece where its lowest merge applies.
+            at = np.flatnonzero(index == np.repeat(lowest, sizes))
+            at = at[np.diff(owner[at], prepend=-1) != 0]
+            tokens[at] = lowest
+            kept = np.ones(len(tokens), bool)
+            kept[at + 1] = False
+            tokens, owner, index = tokens[kept], owner[kept], index[kept]
+            at -= np.arange(len(at))
+            touched = np.concatenate([at, at[at > 0] - 1])
+            after = np.minimum(touched + 1, len(tokens) - 1)
+            joins = (after > touched) & (owner[touched] == owner[after])
+            index[touched] = np.where(joins, self.between(tokens[touched], tokens[after]), NONE)
+        return found
+
+
+def merge_long_pieces(pieces: list[bytes], ranks: dict[bytes, int], pairs: dict[int, int]) -> list[list[int]]:
+    """Token ids of each piece, in a time that hardly depends on its length.
 
     All pieces lie end to end in one list of tokens, -1 after each.
     ``places`` maps the rank of a joined pair to where such pairs begin. The
@@ -114,8 +182,7 @@ class Encoder:
     """Encodes texts by the ranks, remembering what it has encoded."""
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
-        self.ranks = ranks
-        self.pairs = joined_pairs(ranks)
+        self.merges = Merges(ranks)
         self.pieces = regex.compile(PATTERN)
         # A piece never reaches over the borders of these stretches, which are
         # far quicker to find: a run of other characters with the space before
@@ -132,8 +199,7 @@ class Encoder:
         new = list({stretch for found in split for stretch in found if stretch not in self.known})
         parts = [self.pieces.findall(stretch) for stretch in new]
         distinct = list({part for found in parts for part in found})
-        ids = merge_pieces([part.encode() for part in distinct], self.ranks, self.pairs)
-        packed = {part: np.array(found, "<u4").tobytes() for part, found in zip(distinct, ids)}
+        packed = dict(zip(distinct, self.merges.encode([part.encode() for part in distinct])))
         self.known.update((stretch, b"".join([packed[p] for p in found])) for stretch, found in zip(new, parts))
         for found in split:
             yield b"".join([self.known[stretch] for stretch in found])
