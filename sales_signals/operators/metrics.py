@@ -8,6 +8,7 @@ only over rows already reduced to one per group.
 from __future__ import annotations
 
 from functools import reduce
+from multiprocessing.pool import ThreadPool
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -339,12 +340,16 @@ def box_stats(df: DataFrame, by: str = "restaurant_type", measure: str = "quanti
 
 def boxes_by_dimension(df: DataFrame, dims: list[str] | None = None, measure: str = "sales") -> DataFrame:
     """``(dimension, value, ...)``: the boxes of ``measure`` per value of each
-    dimension. Every dimension reads two columns of its own."""
-    parts = []
-    for dim in dims or DIMENSIONS:
-        box = boxes(df, dim, measure)
-        parts.append(box.select(F.lit(dim).alias("dimension"), F.col(dim).cast("string").alias("value"), *box.columns[1:]))
-    return reduce(DataFrame.unionByName, parts)
+    dimension. Every dimension reads two columns of its own, side by side with
+    the others."""
+
+    def box(dim: str) -> DataFrame:
+        found = boxes(df, dim, measure)
+        return found.select(F.lit(dim).alias("dimension"), F.col(dim).cast("string").alias("value"), *found.columns[1:])
+
+    dims = dims or DIMENSIONS
+    with ThreadPool(len(dims)) as pool:
+        return reduce(DataFrame.unionByName, pool.map(box, dims))
 
 
 def box_stats_approx(df: DataFrame, by: str = "restaurant_id", measure: str = "sales",

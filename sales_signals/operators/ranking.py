@@ -111,7 +111,8 @@ def _checked(found: Column, counts: Column, probs: Sequence[float]) -> Column:
 def _settled(brackets: DataFrame, inside: DataFrame, keys: list[str], probs: Sequence[float]) -> DataFrame:
     """``keys`` and array ``_q`` of the exact quantiles, from ``brackets``
     (keys, i, lo, hi, at) and the rows ``inside`` them (keys, i, x)."""
-    counted = inside.groupBy(*keys, "i", "x").agg(F.count(F.lit(1)).alias("c"))
+    # Written first, as dealing rows by range reads them twice.
+    counted = checkpointed(inside.groupBy(*keys, "i", "x").agg(F.count(F.lit(1)).alias("c")))
     spans = running_counts(counted, [*keys, "i"], "x", "c").join(brackets, [*keys, "i"])
     start, stop, at = F.col("_before"), F.col("_before") + F.col("c"), F.col("at")
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,8 +40,8 @@ def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:
 
 def checkpointed(df: DataFrame) -> DataFrame:
     """``df`` written once to shared storage, so that every later read sees
-    the same rows in the same partitions."""
-    context = df.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(f"{storage_root(df.sparkSession)}/checkpoints")
-    return df.checkpoint()
+    the same rows. As files, small tables show their size, and Spark can
+    broadcast them where they are joined."""
+    path = f"{storage_root(df.sparkSession)}/sales_signals/steps/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
