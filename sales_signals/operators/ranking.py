@@ -48,30 +48,6 @@ def positions(df: DataFrame, keys: list[str], order: str, name: str = "position"
     return counted.withColumn(name, (F.col("_before") + 1).cast("int")).drop("_w", "_before")
 
 
-def exact_quantiles(values: DataFrame, keys: list[str], value: str, count: str, probs: list[float]) -> DataFrame:
-    """Exact quantiles with linear interpolation between order statistics
-    (position p * (n - 1) from 0), from rows ``(keys..., value, count)``
-    with one row per distinct value. Returns keys and array ``_q``."""
-    spans = running_counts(values, keys, value, count)
-    sizes = values.groupBy(*keys).agg(F.sum(count).alias("_n"))
-    rows = spans.join(sizes, keys)
-    start, stop = F.col("_before"), F.col("_before") + F.col(count)
-    picks = []
-    for i, p in enumerate(probs):
-        pos = F.lit(float(p)) * (F.col("_n") - 1)
-        lo, hi = F.floor(pos), F.ceil(pos)
-        picks.append(F.max(F.when((start <= lo) & (lo < stop), F.col(value))).alias(f"_lo{i}"))
-        picks.append(F.max(F.when((start <= hi) & (hi < stop), F.col(value))).alias(f"_hi{i}"))
-    picks.append(F.first("_n").alias("_n"))
-    found = rows.groupBy(*keys).agg(*picks)
-    qs = []
-    for i, p in enumerate(probs):
-        pos = F.lit(float(p)) * (F.col("_n") - 1)
-        frac = pos - F.floor(pos)
-        qs.append(F.col(f"_lo{i}") + frac * (F.col(f"_hi{i}") - F.col(f"_lo{i}")))
-    return found.select(*keys, F.array(*qs).alias("_q"))
-
-
 def _brackets(x: Column, probs: Sequence[float]) -> Column:
     """Struct of what one pass tells about a column: its size ``n``, its ends
     and, in ``near``, values just below and above each quantile."""

@@ -15,9 +15,8 @@ def test_exact_quantiles_match_numpy_across_many_partitions(spark):
               "d": np.repeat([1.0, 2.0], [1, 999])}
     rows = [(g, float(v)) for g, vals in groups.items() for v in vals]
     df = spark.createDataFrame(rows, "g string, v double").repartition(9)
-    counted = df.groupBy("g", "v").agg(F.count(F.lit(1)).alias("c"))
     probs = [0.0, 0.25, 0.5, 0.75, 1.0]
-    got = {r["g"]: r["_q"] for r in ranking.exact_quantiles(counted, ["g"], "v", "c", probs).collect()}
+    got = {r["g"]: r["_q"] for r in ranking.group_quantiles(df, "g", "v", probs).collect()}
     for g, vals in groups.items():
         assert got[g] == pytest.approx(list(np.quantile(vals.astype(float), probs)), rel=1e-12, abs=1e-12)
 
@@ -35,8 +34,8 @@ def test_positions_number_each_key_from_one(spark):
 def test_quantiles_of_many_values_do_not_depend_on_exchange_reuse(spark, reuse):
     spark.conf.set("spark.sql.exchange.reuse", reuse)
     try:
-        values = spark.range(1_500_001).select(F.lit("a").alias("g"), F.col("id").cast("double").alias("v"), F.lit(1).alias("c"))
-        (row,) = ranking.exact_quantiles(values, ["g"], "v", "c", [0.25, 0.5, 0.75]).collect()
+        values = spark.range(1_500_001).select(F.lit("a").alias("g"), F.col("id").cast("double").alias("v"))
+        (row,) = ranking.group_quantiles(values, "g", "v").collect()
     finally:
         spark.conf.unset("spark.sql.exchange.reuse")
     assert row["_q"] == [375_000.0, 750_000.0, 1_125_000.0]
