@@ -17,9 +17,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sales_signals.llm.common import saved
+
 WORDS = re.compile(rb"[a-z\x80-\xff]+")
 #: Examples of one index block.
 BLOCK = 64
@@ -96,39 +99,11 @@ class ToxicityIndex:
         return float((votes @ share + self.quiet) / (votes.sum() + 1)), self.ids[places[:3]].tolist()
 
 
-def _choose_terms(vectors: list[dict[bytes, int]], toxic: np.ndarray) -> list[bytes]:
-    """Terms that together mark the toxic examples and hardly any clean one.
-
-    Terms are taken one by one, each for the toxic examples it adds. Words
-    that only copies of one toxic text share add nothing once that text is
-    marked, so they stay out.
-    """
-    holders: dict[bytes, list[int]] = {}
-    for place, vector in enumerate(vectors):
-        for term in vector:
-            holders.setdefault(term, []).append(place)
-    sets = {term: np.array(places) for term, places in holders.items()}
-    open_, chosen = np.ones(len(vectors), bool), []
-    price = np.where(toxic == 1, 1.0, -4.0)
-    least = max(2.0, 0.002 * toxic.sum())
-    while sets:
-        gains = {term: price[places[open_[places]]].sum() for term, places in sets.items()}
-        best = max(gains, key=lambda term: (gains[term], term))
-        if gains[best] < least:
-            break
-        chosen.append(best)
-        open_[sets.pop(best)] = False
-        sets = {term: sets[term] for term, gain in gains.items() if gain >= least and term != best}
-    return chosen
-
-
 def build_index(examples: list[tuple[int, int, dict[bytes, int]]]) -> ToxicityIndex:
-    """Index of (doc_id, toxic, counts of candidate terms)."""
-    toxic = np.array([label for _, label, _ in examples])
-    terms = sorted(_choose_terms([counts for _, _, counts in examples], toxic))
-    known = set(terms)
-    kept = [(i, y, tuple(sorted((t, n) for t, n in counts.items() if t in known))) for i, y, counts in examples]
+    """Index of (doc_id, toxic, counts of telling terms)."""
+    kept = [(i, label, tuple(sorted(counts.items()))) for i, label, counts in examples]
     frequency = Counter(term for _, _, counts in kept for term, _ in counts)
+    terms = sorted(frequency)
     idf = {term: math.log(1 + len(kept) / frequency[term]) for term in terms}
     silent = [label for _, label, counts in kept if not counts]
     groups: dict[tuple, list[tuple[int, int]]] = {}
@@ -158,55 +133,80 @@ def build_index(examples: list[tuple[int, int, dict[bytes, int]]]) -> ToxicityIn
     return index
 
 
+def sketch(text: Column) -> Column:
+    """Smallest hash of three words in a row: alike for copies of a text, with
+    a chance as large as the share of word runs that they have in common."""
+
+    @F.arrow_udf("long")
+    def sketched(texts: pa.Array) -> pa.Array:
+        found = []
+        for text in texts:
+            words = text.as_py().split()
+            runs = {b" ".join(words[at : at + 3]) for at in range(max(1, len(words) - 2))}
+            found.append(min(map(xxhash.xxh3_64_intdigest, runs)) - (1 << 63))
+        return pa.array(found, pa.int64())
+
+    return sketched(text)
+
+
+def telling_terms(examples: DataFrame) -> set[bytes]:
+    """Terms that tell toxic examples (text, toxic) from clean ones.
+
+    At least four in five examples with the term are toxic, and so many more
+    than its frequency explains that among all terms fewer than one would get
+    as far by chance (likelihood ratio over twice the log of their number).
+    """
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        by_label = Counter(), Counter()
+        for batch in batches:
+            for text, label in zip(batch["text"], batch["toxic"].to_pylist()):
+                by_label[label].update(term_counts(text.as_py()).keys())
+        for label, counts in enumerate(by_label):
+            none, some = pa.array([0] * len(counts), pa.int64()), pa.array(list(counts.values()), pa.int64())
+            toxic, clean = (some, none) if label else (none, some)
+            yield pa.record_batch({"term": pa.array(list(counts), pa.binary()), "toxic": toxic, "clean": clean})
+
+    terms = examples.select("text", "toxic").mapInArrow(counted, "term binary, toxic long, clean long").groupBy("term")
+    terms = saved(terms.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
+    sizes = examples.agg(F.count("*").alias("n"), F.coalesce(F.sum("toxic"), F.lit(0)).alias("toxic")).first()
+    if not 0 < sizes.toxic < sizes.n:
+        return set()
+
+    def surplus(count: str, share: float) -> Column:
+        expected = (F.col("toxic") + F.col("clean")) * share
+        return F.when(F.col(count) > 0, F.col(count) * F.ln(F.col(count) / expected)).otherwise(0.0)
+
+    toxic_share = sizes.toxic / sizes.n
+    ratio = 2 * (surplus("toxic", toxic_share) + surplus("clean", 1 - toxic_share))
+    telling = terms.where((F.col("toxic") > 4 * F.col("clean")) & (F.octet_length("term") > 2))
+    telling = telling.where(ratio >= 2 * math.log(terms.count()))
+    return {bytes(row.term) for row in telling.select("term").collect()}
+
+
 def learn(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> ToxicityIndex:
     """Index of the labelled documents among ``docs``.
 
     ``labels`` has (doc_id, toxic). Documents with null or contradictory
     labels teach nothing. Of more than ``max_examples`` labelled documents,
-    about that many are taken by hashed id.
+    about that many are taken by hashed id. Of copies with one label one
+    counts, or every word of a toxic text with many copies would look toxic.
     """
     agreed = (
         labels.where("toxic IN (0, 1)")
         .groupBy("doc_id")
         .agg(F.min("toxic").alias("toxic"), F.max("toxic").alias("most"))
         .where("toxic = most AND doc_id IS NOT NULL")
-        .select("doc_id", "toxic")
+        .select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     )
     share = min(1.0, max_examples / max(1, agreed.count()))
     sample = agreed.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    texts = docs.select("doc_id", F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
     # The sample is bounded by max_examples, so it fits every executor.
-    examples = docs.select("doc_id", F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text")).join(
-        F.broadcast(sample), "doc_id"
-    )
-
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        by_label = Counter(), Counter()
-        for batch in batches:
-            for text, label in zip(batch["text"], batch["toxic"].to_pylist()):
-                by_label[label].update(term_counts(text.as_py()).keys())
-        clean, toxic = by_label
-        yield pa.record_batch(
-            {
-                "term": pa.array(list(toxic), pa.binary()),
-                "toxic": pa.array(list(toxic.values()), pa.int64()),
-                "clean": pa.array([0] * len(toxic), pa.int64()),
-            }
-        )
-        yield pa.record_batch(
-            {
-                "term": pa.array(list(clean), pa.binary()),
-                "toxic": pa.array([0] * len(clean), pa.int64()),
-                "clean": pa.array(list(clean.values()), pa.int64()),
-            }
-        )
-
-    terms = examples.mapInArrow(counted, "term binary, toxic long, clean long").groupBy("term")
-    summed = terms.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    marking = summed.where("toxic >= 2 AND toxic > 4 * clean AND octet_length(term) > 2")
-    # Rarer candidates than this never add enough examples to be chosen.
-    rare = int(0.002 * share * labels.where("toxic = 1").count())
-    candidates = {row.term for row in marking.where(F.col("toxic") >= rare).select("term").collect()}
-    candidates = {bytes(term) for term in candidates}
+    alike = texts.join(F.broadcast(sample), "doc_id").groupBy("toxic", sketch(F.col("text")).alias("sketch"))
+    chosen = saved(alike.agg(F.min("doc_id").alias("doc_id")).select("doc_id", "toxic").distinct())
+    examples = texts.join(F.broadcast(chosen), "doc_id")
+    candidates = telling_terms(examples)
 
     def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
