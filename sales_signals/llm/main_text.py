@@ -41,7 +41,7 @@ ENDS = {
 SCOPES = {"table", "ul", "ol", "dl", "article", "section", "div", "body", "main", "blockquote"}
 #: Never part of an article.
 FOREIGN = RAW | set(
-    "nav footer aside form button select noscript template svg canvas object dialog menu head audio video map".split()
+    "nav footer aside button select noscript template svg canvas object dialog menu head audio video map".split()
 )
 FOREIGN_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "menu"}
 FOREIGN_NAMES = re.compile(
@@ -50,9 +50,16 @@ FOREIGN_NAMES = re.compile(
     r"sidebar|signup|skip|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
     re.I,
 )
+#: Readers' own words: never the article, however much of the page they fill.
+READER_NAMES = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|replies)(?:$|[\s_-])", re.I)
+#: Names that say how a page is laid out around an element, not what it is.
+LAYOUT_NAMES = re.compile(r"(?:^|(?<=\s))(?:has|hide|is|no|show|with|without)[_-]\S+", re.I)
 ARTICLE_NAMES = re.compile(r"(?:^|[\s_-])(?:article|body|content|entry|main|page|post|story|text)(?:$|[\s_-])", re.I)
 ATTRIBUTE = re.compile(r"([^\s=\"'/]+)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"']+))")
 COMMAS = re.compile("[,،、，]")
+#: An element named like a page's surroundings, or a form, is still read if it
+#: holds over half of the page's running text, in at least this many paragraphs.
+LEAST_PARAGRAPHS = 3
 PARAGRAPHS = set("p pre td th li dd dt blockquote h1 h2 h3 h4 h5 h6 figcaption".split())
 
 
@@ -65,13 +72,17 @@ class Page:
 
     def __init__(self, html: str) -> None:
         self.parent, self.tag, self.foreign, self.bonus = [0], ["html"], [False], [0.0]
+        #: Elements that are foreign unless they hold most of the page.
+        self.doubtful = [False]
         #: (element, text outside links, text) pieces by block.
         self.blocks: list[list[tuple[int, bool, str]]] = [[]]
         self._read(html)
+        if any(self.doubtful):
+            self._settle()
 
     def _open(self, tag: str, attributes: str, at: int) -> int:
         values = {name.lower(): a or b or c for name, a, b, c in ATTRIBUTE.findall(attributes)} if attributes else {}
-        names = f"{values.get('class', '')} {values.get('id', '')}"
+        names = LAYOUT_NAMES.sub("", f"{values.get('class', '')} {values.get('id', '')}")
         in_article = "article" in (self.tag[at], self.tag[self.parent[at]])
         hidden = (
             values.get("aria-hidden") == "true"
@@ -83,14 +94,36 @@ class Page:
             or tag == "header" and not in_article
             or hidden
             or values.get("role") in FOREIGN_ROLES
-            or tag not in ("html", "body", "article", "main") and FOREIGN_NAMES.search(names) is not None
         )
+        named = tag not in ("html", "body", "article", "main") and FOREIGN_NAMES.search(names) is not None
+        foreign = foreign or named and READER_NAMES.search(names) is not None
         self.parent.append(at)
         self.tag.append(tag)
         self.foreign.append(foreign or self.foreign[at])
+        self.doubtful.append(named or tag == "form")
         self.bonus.append(25.0 * (tag in ("article", "main")) + 10.0 * (ARTICLE_NAMES.search(names) is not None))
         return len(self.tag) - 1
 
+    def _settle(self) -> None:
+        """Decide which doubtful elements are foreign by what they hold."""
+        letters, paragraphs = [0] * len(self.tag), [0] * len(self.tag)
+        for pieces in self.blocks:
+            size = sum(len(text.strip()) for at, link, text in pieces if not link and not self.foreign[at])
+            if not size:
+                continue
+            at = pieces[0][0]
+            while self.tag[at] in INLINE:
+                at = self.parent[at]
+            if self.tag[at] in ("p", "pre", "blockquote"):
+                letters[at] += size
+                paragraphs[at] += 1
+        for at in range(len(self.tag) - 1, 0, -1):
+            letters[self.parent[at]] += letters[at]
+            paragraphs[self.parent[at]] += paragraphs[at]
+        for at in range(1, len(self.tag)):
+            most = 2 * letters[at] > letters[0] and paragraphs[at] >= LEAST_PARAGRAPHS
+            self.foreign[at] = self.foreign[at] or self.foreign[self.parent[at]] or self.doubtful[at] and not most
+
     def _closed(self, at: int, tags: set[str], scopes: set[str]) -> int:
         """Parent of the nearest open element of ``tags``, else ``at``."""
         above = at
