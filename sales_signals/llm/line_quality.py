@@ -17,8 +17,11 @@ from pyspark.sql import functions as F
 
 from sales_signals.llm.common import saved
 
-#: A line in more different documents of one host than this is boilerplate.
-MOST_DOCUMENTS = 50
+#: A line in more than this share of a host's different documents is boilerplate,
+#: however many the host has,
+MOST_SHARE = 0.05
+#: but never one in so few documents, which chance or a few near copies explain.
+FEW_DOCUMENTS = 5
 #: A document is depleted if less than this share of its words is left.
 LEAST_LEFT = 0.3
 #: Base rules: fewest words, and most percent of words in repeated windows.
@@ -79,7 +82,7 @@ def counts(text: Column) -> Column:
     return counted(F.coalesce(text.cast("binary"), F.lit(b"")))
 
 
-def judge(docs: DataFrame, host: str = "source", most_documents: int = MOST_DOCUMENTS) -> DataFrame:
+def judge(docs: DataFrame, host: str = "source", most_share: float = MOST_SHARE) -> DataFrame:
     """Counts and verdict for each row of ``docs`` (doc_id, text and host).
 
     Adds ``base_failed``, ``words_left`` (words outside boilerplate lines) and
@@ -95,12 +98,12 @@ def judge(docs: DataFrame, host: str = "source", most_documents: int = MOST_DOCU
     lines = read.select("doc_id", "host", "text_hash", F.explode("c.lines").alias("line")).select(
         "doc_id", "host", "text_hash", "line.hash", "line.words"
     )
+    sizes = read.select("host", "text_hash").distinct().groupBy(F.col("host").alias("of_size")).count()
+    frequent = lines.select("host", "hash", "text_hash").distinct().groupBy("host", "hash").agg(F.count("*").alias("n"))
     common = (
-        lines.select("host", "hash", "text_hash")
-        .distinct()
-        .groupBy("host", "hash")
-        .count()
-        .where(F.col("count") > most_documents)
+        frequent.where(F.col("n") > FEW_DOCUMENTS)
+        .join(sizes, F.col("host").eqNullSafe(F.col("of_size")))
+        .where(F.col("n") > most_share * F.col("count"))
         .select(F.col("host").alias("at_host"), F.col("hash").alias("common"))
     )
     same_line = (F.col("hash") == F.col("common")) & F.col("host").eqNullSafe(F.col("at_host"))
