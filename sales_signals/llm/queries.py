@@ -25,7 +25,7 @@ from sales_signals.llm import (
     toxicity,
 )
 from sales_signals.llm.common import table
-from sales_signals.llm.licence_texts import KNOWN
+from sales_signals.llm.licence_texts import DIGESTS, KNOWN
 
 
 def _fold(folds: int) -> Column:
@@ -80,7 +80,8 @@ def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def licence_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licences that documents are or state: (doc_id, whole_text, notices)."""
     known = spark.createDataFrame(KNOWN, "licence string, text string")
-    return licences.scan(table(spark, tables_dir, "documents"), known)
+    more = spark.createDataFrame(DIGESTS, "licence string, digest string")
+    return licences.scan(table(spark, tables_dir, "documents"), known, more)
 
 
 def linked_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
