@@ -129,17 +129,22 @@ def linked(lines: dict[int, str], most: int) -> Iterator[tuple[int, int]]:
                     yield line, other
 
 
+def _version() -> Column:
+    """Tells rows with the same doc_id, or without one, apart by their texts."""
+    return F.hash("text").alias("version")
+
+
 def lines_of(docs: DataFrame, min_chars: int, most: int) -> DataFrame:
-    """(doc_id, at, line, hash, keys) for every line of at least ``min_chars``
+    """(doc_id, version, at, line, hash, keys) for every line of at least ``min_chars``
     characters; ``at`` is its place in the text and ``keys`` its segments."""
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
+    lines = docs.select("doc_id", _version(), F.posexplode(F.split("text", "\n")).alias("at", "line"))
     long = lines.where(F.char_length("line") >= min_chars)
     size = F.char_length("line")
     keys = [
         F.xxhash64(size - shorter, F.lit(segment), F.substring("line", begin.cast("int") + 1, length.cast("int")))
         for segment, shorter, begin, length in windows(size, most)
     ]
-    return long.select("doc_id", "at", "line", F.xxhash64("line").alias("hash"), F.array(*keys).alias("keys"))
+    return long.select("doc_id", "version", "at", "line", F.xxhash64("line").alias("hash"), F.array(*keys).alias("keys"))
 
 
 def near_lines(docs: DataFrame, lines: DataFrame, min_chars: int, most: int) -> DataFrame:
@@ -167,7 +172,7 @@ def near_lines(docs: DataFrame, lines: DataFrame, min_chars: int, most: int) ->
 
 
 def short_lines(docs: DataFrame, min_chars: int) -> DataFrame:
-    """(doc_id, at, near, run): where lines under ``min_chars`` characters stand.
+    """(doc_id, version, at, near, run): where lines under ``min_chars`` characters stand.
 
     ``near`` is the hash of the next longer line before or after the short one,
     and ``run`` a hash of the side and of all short lines from there up to and
@@ -176,6 +181,7 @@ def short_lines(docs: DataFrame, min_chars: int) -> DataFrame:
     lines = F.split("text", "\n")
     marked = docs.where("text IS NOT NULL").select(
         "doc_id",
+        _version(),
         F.transform(lines, lambda line: F.xxhash64(line)).alias("hashes"),
         F.transform(
             lines,
@@ -202,17 +208,18 @@ def short_lines(docs: DataFrame, min_chars: int) -> DataFrame:
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"].take(pa.array(rows, pa.int64())),
+                    "version": batch["version"].take(pa.array(rows, pa.int64())),
                     "at": pa.array(at, pa.int32()),
                     "near": pa.array(near, pa.int64()),
                     "run": pa.array(run, pa.int64()),
                 }
             )
 
-    return marked.mapInArrow(placed, "doc_id long, at int, near long, run long")
+    return marked.mapInArrow(placed, "doc_id long, version int, at int, near long, run long")
 
 
 def repeated_beside(docs: DataFrame, classes: DataFrame, min_chars: int) -> DataFrame:
-    """(doc_id, at, kept): short lines that stand beside a repeated line as the
+    """(doc_id, version, at, kept): short lines that stand beside a repeated line as the
     same short line does at an earlier place.
 
     ``classes`` has (hash, root) of the repeated lines. A short line can match
@@ -220,41 +227,42 @@ def repeated_beside(docs: DataFrame, classes: DataFrame, min_chars: int) -> Data
     these are one class, whose first line stays.
     """
     beside = short_lines(docs, min_chars).join(classes.select(F.col("hash").alias("near"), "root"), "near")
-    keys = beside.withColumn("key", F.xxhash64("root", "run")).groupBy("doc_id", "at")
+    keys = beside.withColumn("key", F.xxhash64("root", "run")).groupBy("doc_id", "version", "at")
     places = saved(keys.agg(F.min("key").alias("a"), F.max("key").alias("b")))
     joined = components(places.select("a", "b"))
     places = places.join(joined, places.a == joined.node, "left")
-    places = places.select("doc_id", "at", F.coalesce("root", "a").alias("root"))
-    first = places.groupBy("root").agg(F.min(F.struct("doc_id", "at")).alias("kept"), F.count("*").alias("n"))
-    return places.join(first.where("n > 1"), "root").select("doc_id", "at", "kept")
+    places = places.select("doc_id", "version", "at", F.coalesce("root", "a").alias("root"))
+    first = places.groupBy("root").agg(F.min(F.struct("doc_id", "version", "at")).alias("kept"), F.count("*").alias("n"))
+    return places.join(first.where("n > 1"), "root").select("doc_id", "version", "at", "kept")
 
 
 def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, most: int = MAX_EDITS) -> DataFrame:
-    """(doc_id, at, first_id, first_at): every line that repeats an earlier one.
+    """(doc_id, version, at, first_id, first_at): every line that repeats an earlier one.
 
     Lines of at least ``min_chars`` characters are one class if they are equal
     or joined by links of at most ``most`` edits. The line with the smallest
     (doc_id, place) of its class stays and is named as the first; the others
     are returned. So are shorter lines that stand beside a repeated line just as
-    they do at an earlier place, so nothing is left of a copy. Rows with the same doc_id, or without one, count as one
-    document: what stands at the same place in them stays or goes together.
+    they do at an earlier place, so nothing is left of a copy. Rows that
+    share both doc_id and text count as one document and stay or go together.
     """
     lines = saved(lines_of(docs, min_chars, most).drop("line"))
     joined = components(near_lines(docs, lines, min_chars, most))
-    first = lines.groupBy("hash").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("n"))
+    first = lines.groupBy("hash").agg(F.min(F.struct("doc_id", "version", "at")).alias("first"), F.count("*").alias("n"))
     classes = first.join(joined, first.hash == joined.node, "left").where("n > 1 OR root IS NOT NULL")
     classes = saved(classes.select("hash", F.coalesce("root", "hash").alias("root"), "first"))
     named = classes.join(classes.groupBy("root").agg(F.min("first").alias("kept")), "root").select("hash", "kept")
-    places = lines.join(named, "hash").select("doc_id", "at", "kept").union(repeated_beside(docs, classes, min_chars))
-    return places.where(~F.struct("doc_id", "at").eqNullSafe(F.col("kept"))).select(
-        "doc_id", "at", F.col("kept.doc_id").alias("first_id"), F.col("kept.at").alias("first_at")
+    places = lines.join(named, "hash").select("doc_id", "version", "at", "kept")
+    places = places.union(repeated_beside(docs, classes, min_chars))
+    return places.where(~F.struct("doc_id", "version", "at").eqNullSafe(F.col("kept"))).select(
+        "doc_id", "version", "at", F.col("kept.doc_id").alias("first_id"), F.col("kept.at").alias("first_at")
     ).distinct()
 
 
 def _by_document(repeated: DataFrame) -> DataFrame:
-    """(doc_id, removed): places of the repeated lines of each document and
+    """(doc_id, version, removed): places of the repeated lines of each document and
     the documents that keep them."""
-    return repeated.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("at", "first_id"))).alias("removed"))
+    return repeated.groupBy("doc_id", "version").agg(F.sort_array(F.collect_list(F.struct("at", "first_id"))).alias("removed"))
 
 
 def line_report(docs: DataFrame, min_chars: int = MIN_CHARS, most: int = MAX_EDITS) -> DataFrame:
@@ -264,11 +272,13 @@ def line_report(docs: DataFrame, min_chars: int = MIN_CHARS, most: int = MAX_EDI
     ``first_ids`` the documents that keep each. A null text has no lines.
     """
     found = _by_document(repeated_lines(docs, min_chars, most))
-    counted = docs.select("doc_id", F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).alias("n_lines"))
+    counted = docs.select("doc_id", _version(), F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).alias("n_lines"))
     counted = counted.withColumn("n_lines", F.greatest("n_lines", F.lit(0)))
     none = F.array().cast("array<struct<at:int,first_id:bigint>>")
+    found = found.select(F.col("doc_id").alias("of"), F.col("version").alias("of_version"), "removed")
+    same = F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("version") == F.col("of_version"))
     return (
-        counted.join(found.withColumnRenamed("doc_id", "of"), F.col("doc_id").eqNullSafe(F.col("of")), "left")
+        counted.join(found, same, "left")
         .withColumn("removed", F.coalesce("removed", none))
         .select(
             "doc_id",
@@ -287,9 +297,10 @@ def without_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, most: in
     they said. Documents that lose no line stay as they are, empty ones too.
     """
     found = _by_document(repeated_lines(docs, min_chars, most)).select(
-        F.col("doc_id").alias("of"), F.col("removed.at").alias("gone")
+        F.col("doc_id").alias("of"), F.col("version").alias("of_version"), F.col("removed.at").alias("gone")
     )
-    rows = docs.select(F.struct("*").alias("doc")).join(found, F.col("doc.doc_id").eqNullSafe(F.col("of")), "left")
+    same = F.col("doc.doc_id").eqNullSafe(F.col("of")) & (F.hash("doc.text") == F.col("of_version"))
+    rows = docs.select(F.struct("*").alias("doc")).join(found, same, "left")
     left = F.array_join(
         F.filter(F.split("doc.text", "\n"), lambda _, at: ~F.array_contains("gone", at)), "\n"
     )
