@@ -10,7 +10,9 @@ however many sale lines feed it.
 from __future__ import annotations
 
 import decimal
+from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -23,6 +25,8 @@ from . import arima
 cloudpickle.register_pickle_by_value(arima)
 
 _SERIES = "_series"
+#: Days of series that a task fits side by side.
+FRAME_ROWS = 200_000
 
 
 def _keyed(df: DataFrame, keys: tuple[str, ...]) -> tuple[DataFrame, list[str]]:
@@ -106,11 +110,10 @@ def fit_series(series: DataFrame, keys: tuple[str, ...] = ("restaurant_id",), va
     'constant', 'failed' or 'ok'), the last fitted date and the forecast
     array. With ``train_only`` the model is fitted on the 'train' rows of
     a ``chronological_split`` and forecasts all 'test' days in one run.
-    Each series is one group of at most one row per day; a failed fit is
-    reported as a status and never fails the job.
+    A series has at most one row per day; a failed fit is reported as a status
+    and never fails the job. Tasks fit many series side by side.
     """
     df, k = _keyed(series, keys)
-    cols = [*k, "date", value] + (["split"] if train_only else [])
     key_types = ", ".join(f"{name} {df.schema[name].dataType.simpleString()}" for name in k)
     schema = (
         f"{key_types}, n_obs bigint, n_train bigint, n_test bigint, {FIT_FIELDS}, last_date date, "
@@ -118,17 +121,38 @@ def fit_series(series: DataFrame, keys: tuple[str, ...] = ("restaurant_id",), va
     )
     key_names = list(k)
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        return arima.fit_frame(pdf, key_names, value, horizon, order, train_only)
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for whole in _whole_series(frames, key_names):
+            yield arima.fit_frame(whole, key_names, value, horizon, order, train_only)
 
+    days = [F.unix_date("date").alias("date"), F.col(value).cast("double").alias(value)]
+    if train_only:
+        days.append((F.col("split") == "train").alias("train"))
     # One task per few series: an explicit partition count keeps the
     # adaptive planner from merging the small shuffle into a single task.
     parts = max(1, df.sparkSession.sparkContext.defaultParallelism * 4)
-    spread = df.select(*cols).repartition(parts, *k)
-    out = spread.groupBy(*k).applyInPandas(run, schema)
+    spread = df.select(*k, *days).repartition(parts, *k).sortWithinPartitions(*k)
+    out = spread.mapInPandas(run, schema)
     return out.drop(_SERIES) if not keys else out
 
 
+def _whole_series(frames: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
+    """Frames of about ``FRAME_ROWS`` rows without a series in two of them,
+    from frames sorted by ``keys``."""
+    held: list[pd.DataFrame] = []
+    for frame in frames:
+        held.append(frame)
+        if sum(map(len, held)) >= FRAME_ROWS:
+            rows = pd.concat(held, ignore_index=True)
+            last = rows.groupby(keys, dropna=False, sort=False).ngroup().to_numpy()
+            cut = int(np.searchsorted(last, last[-1]))
+            if cut:
+                yield rows[:cut]
+            held = [rows[cut:]]
+    if sum(map(len, held)):
+        yield pd.concat(held, ignore_index=True)
+
+
 def forecast_rows(fits: DataFrame, keys: tuple[str, ...] = ("restaurant_id",), with_status: bool = False) -> DataFrame:
     """``(keys..., step, date, forecast)`` rows of the fits with status
     'ok'; ``with_status`` appends the status column."""

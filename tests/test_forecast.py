@@ -110,6 +110,20 @@ def test_fit_recovers_ar1_and_reports_exact_loglik():
     assert np.all(np.abs(np.roots(np.r_[1, -big["ar"]])) < 1)
 
 
+def test_series_fitted_side_by_side_share_every_step(monkeypatch):
+    passes, pass_over = [], arima.Differences.without_ma
+    monkeypatch.setattr(arima.Differences, "without_ma", lambda *args: passes.append(1) or pass_over(*args))
+    levels = [_simulate([0.5], [0.2], n, seed=n) for n in (80, 120, 95)]
+    alone = [arima.fit(y) for y in levels]
+    each = len(passes)
+    together = arima.fit_many([*levels * 20, np.full(40, 3.0)])
+    assert len(passes) - each <= each
+    assert together[-1] == {"status": "constant"}
+    for one, other in zip(alone * 20, together):
+        assert other["loglik"] == pytest.approx(one["loglik"], rel=1e-6)
+        assert list(other["ar"]) == pytest.approx(list(one["ar"]), abs=0.01)
+
+
 def test_status_rules():
     assert arima.fit(np.arange(29.0))["status"] == "too_short"
     assert arima.fit(np.full(40, 3.0))["status"] == "constant"
