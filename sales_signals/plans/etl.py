@@ -34,8 +34,9 @@ def run_etl(spark: SparkSession, sales_path: str, posts_path: str, lexicon_path:
     lexicon = tables.read_lexicon(spark, lexicon_path)
     nulls = Observation("null_cells")
     out = prepare.observe_nulls(prepare.enrich(sales, posts, lexicon), nulls)
-    # Sorted by day, each file lets a filter on dates skip row groups and pages.
-    sinks.write_table(out.sortWithinPartitions("date"), out_path, out_fmt)
+    # Lines stay in the order of the export, which is roughly by day. So filters on
+    # dates can skip row groups, and no task sorts its lines.
+    sinks.write_table(out, out_path, out_fmt)
     prepare.warn_on_nulls(sum(nulls.get.values()))
     return read_enriched(spark, out_path, out_fmt)
 

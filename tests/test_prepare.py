@@ -11,6 +11,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from sales_signals.operators import prepare
+from sales_signals.plans import etl
 from sales_signals.sources import sinks, tables
 
 LEXICON = [("bueno", "es", "word", 0.8, None), ("malo", "es", "word", -0.6, None),
@@ -130,3 +131,11 @@ def test_etl_writes_and_reads_back_csv(spark, small_dir):
     parquet = etl.run_etl(spark, *paths, out + "-parquet")
     assert back.schema == parquet.schema
     assert back.exceptAll(parquet).count() == 0 and parquet.exceptAll(back).count() == 0
+
+
+def test_etl_writes_lines_in_the_order_of_the_export(spark, small_dir, tmp_path):
+    lines = spark.read.parquet(f"{small_dir}/pos_lines.parquet").orderBy("ticket_id", "line_no", "loaded_at").coalesce(1)
+    lines.write.parquet(str(tmp_path / "lines"))
+    out = etl.run_etl(spark, str(tmp_path / "lines"), f"{small_dir}/social_posts.parquet", f"{small_dir}/lexicon.parquet", str(tmp_path / "out"))
+    tickets = [r.ticket_id for r in out.select("ticket_id").collect()]
+    assert tickets and tickets == sorted(tickets)
