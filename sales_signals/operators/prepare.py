@@ -110,12 +110,13 @@ def latest_lines(lines: DataFrame, keys: tuple[str, ...] = ("ticket_id", "line_n
     ``version_col`` per key. Rows equal in key and version are copies, so
     any one stands for them.
 
-    ``max_by`` aggregates partially before the shuffle, so repeated keys
-    collapse inside each task and a hot key never builds a large group.
+    Rows are dealt by key before they are aggregated: few keys repeat, so sorting
+    whole input splits to collapse them earlier would only spill. A hot key
+    never builds a large group, as its rows are read one by one.
     """
     others = [c for c in lines.columns if c not in keys]
     packed = F.struct(*[F.col(f"`{c}`") for c in others])
-    reduced = lines.groupBy(*keys).agg(F.max_by(packed, F.col(version_col)).alias("_row"))
+    reduced = lines.repartition(*keys).groupBy(*keys).agg(F.max_by(packed, F.col(version_col)).alias("_row"))
     return reduced.select(*[F.col(f"`{c}`") if c in keys else F.col(f"_row.`{c}`").alias(c) for c in lines.columns])
 
 

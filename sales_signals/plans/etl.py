@@ -107,10 +107,13 @@ def merge_curated(lines: DataFrame, path: str) -> DataFrame:
     spark = lines.sparkSession
     reader = spark.read.option("mergeSchema", True)
     new = prepare.latest_lines(lines)
-    if exists(spark, path):
+    merged = exists(spark, path)
+    if merged:
         new = new.join(reader.parquet(path), ["ticket_id", "line_no", "loaded_at"], "left_anti").select(*lines.columns)
     new.write.mode("append").parquet(path)
-    return prepare.latest_lines(reader.parquet(path))
+    curated = reader.parquet(path)
+    # A new table has each ticket line once.
+    return prepare.latest_lines(curated) if merged else curated
 
 
 def null_cell_check(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -139,3 +139,12 @@ def test_etl_writes_lines_in_the_order_of_the_export(spark, small_dir, tmp_path)
     out = etl.run_etl(spark, str(tmp_path / "lines"), f"{small_dir}/social_posts.parquet", f"{small_dir}/lexicon.parquet", str(tmp_path / "out"))
     tickets = [r.ticket_id for r in out.select("ticket_id").collect()]
     assert tickets and tickets == sorted(tickets)
+
+
+def test_first_merge_reads_the_curated_lines_as_written(spark, small_dir, tmp_path, capsys):
+    lines = spark.read.parquet(f"{small_dir}/pos_lines.parquet")
+    curated = etl.merge_curated(lines, str(tmp_path / "curated"))
+    curated.explain()
+    assert "Aggregate" not in capsys.readouterr().out
+    assert curated.count() == lines.select("ticket_id", "line_no").distinct().count()
+    assert etl.merge_curated(lines, str(tmp_path / "curated")).count() == curated.count()
