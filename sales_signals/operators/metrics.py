@@ -321,11 +321,10 @@ def boxes(df: DataFrame, by: str, measure: str) -> DataFrame:
     inside = F.col("_x").between(F.col("_lo"), F.col("_hi"))
     whiskers = pairs.join(fences, by).groupBy(by).agg(
         F.count(F.lit(1)).alias("n"),
-        F.first("_q").alias("_q"),
         F.min(F.when(inside, F.col("_x"))).alias("whisker_low"),
         F.max(F.when(inside, F.col("_x"))).alias("whisker_high"),
         F.count_if(~inside).alias("outliers"),
-    )
+    ).join(fences.select(by, "_q"), by)
     return whiskers.select(
         by, "n", q1.alias("q1"), F.col("_q")[1].alias("median"), q3.alias("q3"), "whisker_low", "whisker_high", "outliers"
     )

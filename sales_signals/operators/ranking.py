@@ -115,9 +115,9 @@ def group_quantiles(rows: DataFrame, by: str, measure: str, probs: Sequence[floa
     x = F.col("x")
     pairs = rows.select(F.col(by).alias("_group"), F.col(measure).cast("double").alias("x")).dropna()
     found = checkpointed(pairs.groupBy("_group").agg(_brackets(x, probs).alias("found")))
-    counted = pairs.join(found, "_group").groupBy("_group").agg(
-        F.first("found").alias("found"), _counts(x, F.col("found.near"), probs).alias("counts")
-    )
+    # The brackets join again afterwards: carried through, they would make Spark sort the rows.
+    counts = pairs.join(found, "_group").groupBy("_group").agg(_counts(x, F.col("found.near"), probs).alias("counts"))
+    counted = counts.join(found, "_group")
     checked = checkpointed(counted.select("_group", _checked(F.col("found"), F.col("counts"), probs).alias("brackets")))
     open_here = F.filter("brackets", lambda b: (b["lo"] < b["hi"]) & x.between(b["lo"], b["hi"]))
     inside = pairs.join(checked, "_group").select("_group", "x", F.explode(open_here).alias("b")).select("_group", "b.i", "x")

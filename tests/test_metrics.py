@@ -199,3 +199,9 @@ def test_statistics_of_constant_sentiment_and_cancelled_revenue_are_undefined(sp
     sales = spark.createDataFrame([("Lunch", "0.10"), ("Lunch", "0.20"), ("Dinner", "-0.30")], "meal_type string, sales string")
     shares = metrics.meal_share(sales.withColumn("sales", F.col("sales").cast("decimal(38,2)"))).collect()
     assert [r["share"] for r in shares] == [None, None]
+
+
+def test_boxes_never_sort_the_lines_of_a_group(spark, capsys):
+    rows = spark.createDataFrame([(i % 3, i) for i in range(300)], "kind int, units long")
+    metrics.boxes(rows, "kind", "units").explain()
+    assert "SortAggregate" not in capsys.readouterr().out
