@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> None:
+def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None,
+                file_rows: int = 0) -> None:
     """Overwrite the table at ``path`` as a whole.
 
     CSV gets a header row and ``"`` as quote and escape character, so text
     with commas and quotes round-trips; Parquet keeps the column types.
+    With ``file_rows``, no file has more rows than that.
     """
-    writer = df.write.mode("overwrite").format(fmt)
+    writer = df.write.mode("overwrite").format(fmt).option("maxRecordsPerFile", file_rows)
     if fmt == "csv":
         # Keep microseconds, which the default CSV timestamp layout drops.
         writer = (
