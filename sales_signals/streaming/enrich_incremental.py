@@ -4,7 +4,7 @@ Both inputs are read as file streams and unioned into one query, so their
 micro-batches are applied one at a time, in order. Each batch:
 
 1. stores its valid sale lines, with revenue, under
-   ``lines/batch_id=<id>``, sorted by day so a day filter skips row groups;
+   ``lines/batch_id=<id>``, in the order they came, which is roughly by day;
 2. stores its posts' per-day partial sums (score sum, post count, count of
    posts with text) under ``daily/batch_id=<id>``;
 
@@ -38,8 +38,11 @@ BATCH_FILES = 1000
 
 
 def store_batch(batch: DataFrame, batch_id: int, lexicon: DataFrame, folder: str) -> None:
-    """Store one micro-batch of (line, post) rows."""
-    batch = batch.persist()
+    """Store one micro-batch of (line, post) rows.
+
+    Lines and posts are each read from the batch's files; held in memory, a
+    batch would be as large as the backlog.
+    """
     lines = prepare.add_revenue(prepare.clean_dates(batch.where("line IS NOT NULL").select("line.*")))
     posts = prepare.clean_dates(batch.where("post IS NOT NULL").select("post.*"))
     partial = sentiment.score_posts(posts, lexicon).groupBy("date").agg(
@@ -47,9 +50,8 @@ def store_batch(batch: DataFrame, batch_id: int, lexicon: DataFrame, folder: str
         F.count(F.lit(1)).alias("posts"),
         F.count("post_text").alias("num_posts"),
     )
-    upserts.write_batch(lines.sortWithinPartitions("date"), f"{folder}/lines", batch_id)
+    upserts.write_batch(lines, f"{folder}/lines", batch_id)
     upserts.write_batch(partial, f"{folder}/daily", batch_id)
-    batch.unpersist()
 
 
 def bring_up_to_date(spark: SparkSession, folder: str) -> None:

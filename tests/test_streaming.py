@@ -146,3 +146,12 @@ def test_incremental_enrichment_without_valid_dates_is_empty(spark, tmp_path):
     enrich_incremental.run(spark, inbox, posts_in, lexicon, state)
     got = enrich_incremental.read_enriched(spark, state)
     assert "till" in got.columns and got.count() == 0
+
+
+def test_batches_are_stored_without_holding_them_in_memory(spark, small_dir, tmp_path, monkeypatch):
+    lines, posts, lexicon = tables.read_folder(spark, small_dir)
+    batch = lines.select(F.struct("*").alias("line")).unionByName(posts.select(F.struct("*").alias("post")), True)
+    held = []
+    monkeypatch.setattr(type(batch), "persist", lambda self, *level: held.append(1) or self)
+    enrich_incremental.store_batch(batch, 0, lexicon, str(tmp_path))
+    assert not held and spark.read.parquet(str(tmp_path / "lines")).count() > 0
