@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
 
@@ -45,5 +46,11 @@ def test_counts_whole_latin_words(spark):
     assert {tuple(r) for r in spelling.word_counts(docs).collect()} == {("restaurant", 2), ("Ècriture×s", 2)}
 
 
+def test_holds_few_words_at_a_time():
+    many = (f"{i:07d}".translate(str.maketrans("0123456789", "abcdefghij")).encode() for i in range(120_000))
+    sizes = [batch.num_rows for batch in spelling.counted(many, re.compile("[a-z]{7}"))]
+    assert sum(sizes) == 120_000 and max(sizes) <= spelling.HELD_WORDS + 1
+
+
 def test_no_words(spark):
     assert spelling.variants(spark.createDataFrame([], "word string, n bigint")).count() == 0
