@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from sales_signals.llm import spelling
 
@@ -46,6 +48,29 @@ def test_counts_whole_latin_words(spark):
     assert {tuple(r) for r in spelling.word_counts(docs).collect()} == {("restaurant", 2), ("Ècriture×s", 2)}
 
 
+def test_computes_texts_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def text(number):
+        computed.add(1)
+        return "restaurant" if number % 5 else None
+
+    counts = spelling.word_counts(spark.range(20).select(text("id").alias("text"))).collect()
+    assert [tuple(r) for r in counts] == [("restaurant", 16)] and computed.value == 20
+
+
+def test_words_with_a_common_beginning_seldom_meet():
+    draw = random.Random(7)
+    words = ["quest" + "".join(draw.choices("abcdefgh", k=8)) for _ in range(300)]
+    ranks = [1000 + i for i in range(spelling.BUCKETS)]
+    for rank, gram in enumerate(["qu", "ue", "es", "st"]):
+        ranks[spelling._bucket(gram)] = rank
+    keys = [spelling.join_keys(word, ranks)[-2:] for word in words]
+    met = sum(not set(own).isdisjoint(other) for (own, _), (_, other) in itertools.permutations(keys, 2))
+    assert met < 0.01 * len(words) ** 2
+
+
 def test_holds_few_words_at_a_time():
     many = (f"{i:07d}".translate(str.maketrans("0123456789", "abcdefghij")).encode() for i in range(120_000))
     sizes = [batch.num_rows for batch in spelling.counted(many, re.compile("[a-z]{7}"))]
